@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as bars_ops
-from barsmith.operators import daily, indicators, roll, signals
+from barsmith.operators import daily, indicators, quality, roll, signals, symbology
 from barsmith.sources.tables import read_table
 
 # Trade date used by the single-day slices when no date is given.
@@ -269,3 +269,85 @@ def daily_signal_counts(spark, data_dir):
 def signal_hour_profile(spark, data_dir):
     """Signal decisions by UTC hour."""
     return signals.signal_hour_profile(signals.trading_signals(_signal_frame(spark, data_dir), sort=False))
+
+
+# Symbology
+
+def _symbology(spark, data_dir):
+    return read_table(spark, data_dir, "symbology")
+
+
+def root_filter(spark, data_dir, root="NQ"):
+    """Symbology rows of one product root."""
+    return symbology.root_filter(_symbology(spark, data_dir), root)
+
+
+def contract_dimension(spark, data_dir):
+    """Decoded NQ symbology rows."""
+    return symbology.contract_dimension(_symbology(spark, data_dir))
+
+
+def corrected_year_decode(spark, data_dir):
+    """Contract dimension with year codes for four-character symbols too."""
+    return symbology.contract_dimension(_symbology(spark, data_dir), year_min_length=4)
+
+
+def symbol_decode(spark, data_dir):
+    """Every distinct raw symbol decoded."""
+    return symbology.symbol_decode(_symbology(spark, data_dir))
+
+
+def symbol_reuse(spark, data_dir):
+    """Symbols naming more than one instrument over time."""
+    return symbology.symbol_reuse(_symbology(spark, data_dir))
+
+
+def symbology_anomalies(spark, data_dir):
+    """Symbology rows with missing values, bad dates or non-canonical symbols."""
+    return symbology.symbology_anomalies(_symbology(spark, data_dir))
+
+
+def bars_without_symbology(spark, data_dir):
+    """Raw bars with no matching symbology row for their symbol, instrument and date."""
+    from barsmith.functions import timecols
+    from pyspark.sql import functions as F
+    raw = read_table(spark, data_dir, "minute_bars")
+    day = timecols.trade_date(timecols.event_time(F.col("ts_event")))
+    return symbology.bars_without_symbology(raw, day, _symbology(spark, data_dir))
+
+
+# Data quality
+
+def check_not_null(spark, data_dir):
+    """Continuous bars with a NULL in a declared not-NULL column."""
+    return quality.continuous_not_null(_continuous(spark, data_dir))
+
+
+def check_unique(spark, data_dir):
+    """Trade dates occurring more than once in the daily summary."""
+    return quality.check_unique(daily.daily_summary(_frame(spark, data_dir)), "trade_date")
+
+
+def check_accepted_values(spark, data_dir):
+    """Label values outside their vocabularies."""
+    sig = _signal_frame(spark, data_dir)
+    return quality.accepted_label_values(sig, signals.trading_signals(sig, sort=False))
+
+
+def quality_report(spark, data_dir):
+    """Every declared data check, with failures and pass or fail."""
+    cont = _continuous(spark, data_dir)
+    frame = indicators.indicator_frame(cont)
+    sig = signals.signal_frame(frame)
+    return quality.quality_report(spark, cont, frame, daily.daily_summary(frame),
+                                  signals.trading_signals(sig, sort=False))
+
+
+def duplicate_bar_report(spark, data_dir):
+    """Symbol and minute pairs delivered more than once."""
+    return quality.duplicate_bar_report(read_table(spark, data_dir, "minute_bars"))
+
+
+def late_bar_report(spark, data_dir):
+    """Bars delivered in a file dated after their trade date."""
+    return quality.late_bar_report(read_table(spark, data_dir, "minute_bars"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import symbols
 from barsmith.operators.joins import semi_join_small
+from barsmith.operators.series import halo_layout
 from barsmith.schemas import BAR_COLUMNS
 
 
@@ -65,19 +66,22 @@ def continuous_bars(bars: DataFrame, tie_break: bool = False, by_product: bool =
 def roll_calendar(winners: DataFrame) -> DataFrame:
     """Per trade date, the sorted winning symbols and whether they changed from the previous date.
 
-    The previous date is the latest earlier date that has a winner row.  This
-    runs over the winners table, one row per date, so a single ordered window
-    is cheap; it is not applied to bars.
+    The previous date is the latest earlier date that has a winner row.  The
+    dates are chunked by year with the previous year's last date copied in
+    (``halo_layout``), so the ordered comparison never runs in a single task.
     """
-    per_day = winners.groupBy("trade_date").agg(
-        F.array_sort(F.array_distinct(F.collect_list("raw_symbol"))).alias("winners"))
-    w = Window.orderBy("trade_date")
-    return per_day.select(
-        "trade_date", "winners",
-        F.size("winners").cast("int").alias("winner_count"),
-        F.lag("trade_date").over(w).alias("previous_date"),
-        F.coalesce(F.lag("winners").over(w) != F.col("winners"), F.lit(False)).alias("rolled"),
-    )
+    per_day = (winners.groupBy("trade_date")
+               .agg(F.array_sort(F.array_distinct(F.collect_list("raw_symbol"))).alias("winners"))
+               .withColumn("_year", F.year("trade_date")))
+    x, w = halo_layout(per_day, [], [F.col("trade_date")], "_year", lookback=1)
+    return (x.select("trade_date", "winners", "_home",
+                     F.lag("trade_date").over(w).alias("previous_date"),
+                     F.lag("winners").over(w).alias("_prev"))
+            .filter(F.col("_home"))
+            .select("trade_date", "winners",
+                    F.size("winners").cast("int").alias("winner_count"),
+                    "previous_date",
+                    F.coalesce(F.col("_prev") != F.col("winners"), F.lit(False)).alias("rolled")))
 
 
 def volume_share(totals: DataFrame) -> DataFrame:

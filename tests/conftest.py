@@ -18,6 +18,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("barsmith-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                # A non-UTC session zone: results must not depend on it.
