@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as bars_ops
 from barsmith.operators import daily, indicators, quality, roll, signals, symbology
+from barsmith.sources import csv_text, files
 from barsmith.sources.tables import read_table
 
 # Trade date used by the single-day slices when no date is given.
@@ -351,3 +352,36 @@ def duplicate_bar_report(spark, data_dir):
 def late_bar_report(spark, data_dir):
     """Bars delivered in a file dated after their trade date."""
     return quality.late_bar_report(read_table(spark, data_dir, "minute_bars"))
+
+
+# Delivered files and CSV text
+
+def file_discovery(spark, data_dir):
+    """Compressed files per job folder, direct and recursive."""
+    return files.file_discovery(read_table(spark, data_dir, "landed_files"))
+
+
+def csv_output_names(spark, data_dir):
+    """Plain CSV output name of each discovered compressed file."""
+    return files.csv_output_names(files.file_discovery(read_table(spark, data_dir, "landed_files")))
+
+
+def delivery_audit(spark, data_dir):
+    """Manifest entries against landed files."""
+    return files.delivery_audit(read_table(spark, data_dir, "deliveries"),
+                                read_table(spark, data_dir, "landed_files"))
+
+
+def raw_bar_ingest(spark, data_dir):
+    """Typed raw bar rows parsed from delivered CSV text."""
+    return csv_text.raw_bar_ingest(read_table(spark, data_dir, "csv_lines"))
+
+
+def dataset_profile(spark, data_dir):
+    """Row count, column count and column names of each delivered CSV file."""
+    return csv_text.dataset_profile(read_table(spark, data_dir, "csv_lines"))
+
+
+def preview(spark, data_dir):
+    """First five data lines of each delivered CSV file."""
+    return csv_text.preview(read_table(spark, data_dir, "csv_lines"))
