@@ -385,3 +385,15 @@ def dataset_profile(spark, data_dir):
 def preview(spark, data_dir):
     """First five data lines of each delivered CSV file."""
     return csv_text.preview(read_table(spark, data_dir, "csv_lines"))
+
+
+def bars_csv_export(spark, data_dir):
+    """Raw bars written as a CSV folder and read back with the declared schema."""
+    from barsmith.schemas import RAW_BARS
+    from barsmith.session import work_dir
+    from barsmith.sources import export
+    from barsmith.sources.tables import table_path
+    target = work_dir(spark, "bars_csv_export")
+    export.export_csv(read_table(spark, data_dir, "minute_bars"), target,
+                      source=table_path(data_dir, "minute_bars"))
+    return export.read_csv_folder(spark, target, RAW_BARS)
