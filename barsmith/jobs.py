@@ -397,3 +397,23 @@ def bars_csv_export(spark, data_dir):
     export.export_csv(read_table(spark, data_dir, "minute_bars"), target,
                       source=table_path(data_dir, "minute_bars"))
     return export.read_csv_folder(spark, target, RAW_BARS)
+
+
+# Published layers
+
+def raw_table_load(spark, data_dir):
+    """Typed raw tables loaded from the delivered bars and symbology, with row counts."""
+    from barsmith.plans import layers
+    from barsmith.session import work_dir
+    from barsmith.sources.tables import table_path
+    return layers.raw_table_load(spark, table_path(data_dir, "minute_bars"),
+                                 table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
+
+
+def model_build_run(spark, data_dir):
+    """All layers built and published; one row per published dataset."""
+    from barsmith.plans import layers
+    from barsmith.session import work_dir
+    from barsmith.sources.tables import table_path
+    return layers.model_build_run(spark, table_path(data_dir, "minute_bars"),
+                                  table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
