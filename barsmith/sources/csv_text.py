@@ -52,7 +52,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_text", text).withColumn("_fields", F.split("_text", ",", -1))
     typed, bad = [], []
     for i, (name, typ, pattern) in enumerate(BAR_FIELDS):
-        raw = F.nullif(_unquote(F.col("_fields")[i]), F.lit(""))
+        raw = F.nullif(_unquote(F.get(F.col("_fields"), i)), F.lit(""))
         if pattern is None:
             val = raw
             ok = F.lit(True)
