@@ -337,11 +337,11 @@ def check_accepted_values(spark, data_dir):
 
 def quality_report(spark, data_dir):
     """Every declared data check, with failures and pass or fail."""
-    cont = _continuous(spark, data_dir)
-    frame = indicators.indicator_frame(cont)
+    from barsmith.schemas import BAR_COLUMNS
+    frame = indicators.indicator_frame(_continuous(spark, data_dir)).checkpoint()
     sig = signals.signal_frame(frame)
-    return quality.quality_report(spark, cont, frame, daily.daily_summary(frame),
-                                  signals.trading_signals(sig, sort=False))
+    return quality.quality_report(spark, frame.select(*BAR_COLUMNS), frame,
+                                  daily.daily_summary(frame), signals.trading_signals(sig, sort=False))
 
 
 def duplicate_bar_report(spark, data_dir):

@@ -38,6 +38,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    """A field wrapped in double quotes loses them."""
     return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
@@ -49,21 +50,20 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     has exactly ten fields that parse as the declared types.
     """
     text = clean_line(F.col("line"), F.col("line_no"))
-    df = lines.withColumn("_text", text).withColumn("_fields", F.split("_text", ",", -1))
-    typed, bad = [], []
+    fields = F.transform(F.split(text, ",", -1), lambda x: F.nullif(_unquote(x), F.lit("")))
+    df = lines.select("*", text.alias("_text"), fields.alias("_fields"))
+    typed, flags = [], []
     for i, (name, typ, pattern) in enumerate(BAR_FIELDS):
-        raw = F.nullif(_unquote(F.get(F.col("_fields"), i)), F.lit(""))
+        raw = F.get(F.col("_fields"), i)
         if pattern is None:
-            val = raw
-            ok = F.lit(True)
-        else:
-            val = F.when(raw.rlike(pattern), raw.try_cast(typ))
-            ok = raw.isNull() | val.isNotNull()
-        typed.append(val.alias(name))
-        bad.append(F.when(~ok, F.lit(f"bad_{name}")))
+            typed.append(raw.alias(name))
+            continue
+        typed.append(F.when(raw.rlike(pattern), raw.try_cast(typ)).alias(name))
+        flags.append((name, raw))
     df = df.select("*", *typed)
+    bad = [F.when(raw.isNotNull() & F.col(name).isNull(), F.lit(f"bad_{name}")) for name, raw in flags]
     reason = (F.when(F.size("_fields") != len(BAR_FIELDS), F.lit("field_count"))
-              .otherwise(F.coalesce(*[b for b in bad])))
+              .otherwise(F.coalesce(*bad)))
     skip = (F.col("_text") == "") | (F.col("_text") == BAR_CSV_HEADER)
     return (df.withColumn("reason", F.when(~skip, reason))
             .withColumn("_class", F.when(skip, F.lit("skipped"))
