@@ -417,3 +417,13 @@ def model_build_run(spark, data_dir):
     from barsmith.sources.tables import table_path
     return layers.model_build_run(spark, table_path(data_dir, "minute_bars"),
                                   table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
+
+
+def ingest_quarantine(spark, data_dir):
+    """Delivered CSV lines that do not fit the declared schema, with the reason."""
+    return csv_text.quarantined_lines(csv_text.parse_bar_lines(read_table(spark, data_dir, "csv_lines")))
+
+
+def ingest_file_counts(spark, data_dir):
+    """Kept, rejected and skipped line counts per delivered CSV file."""
+    return csv_text.ingest_counts(csv_text.parse_bar_lines(read_table(spark, data_dir, "csv_lines")))
