@@ -1,6 +1,5 @@
 """Join helpers whose strategy depends on a checked size."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +7,14 @@ from pyspark.sql import functions as F
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """Return ``small`` marked for broadcast only if it has at most ``max_rows`` rows.
 
-    The side is persisted first so that the size check and the join share one
-    computation.  Beyond the bound the plain side is returned and Spark plans a
+    The side is checkpointed first (to the session's checkpoint directory), so
+    the size check and the join share one computation and no cache is left
+    behind.  Beyond the bound the plain side is returned and Spark plans a
     shuffle join.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    from barsmith.session import checkpoint_root
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

@@ -7,7 +7,7 @@ than one scan per check.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import timecols
@@ -100,11 +100,20 @@ def quality_report(spark: SparkSession, continuous: DataFrame, indicators: DataF
 
 
 def duplicate_bar_report(raw: DataFrame) -> DataFrame:
-    """(symbol, minute) pairs held by more than one row, as exact repeats or conflicts."""
+    """(symbol, minute) pairs held by more than one row, as exact repeats or conflicts.
+
+    One shuffle by (symbol, minute) counts the rows of each pair with a window;
+    only pairs held more than once go on to the distinct counts, which reuse
+    that partitioning, so the distinct aggregation never touches the bulk of
+    the bars.
+    """
     ts = timecols.event_time(F.col("ts_event"))
     version = F.struct("instrument_id", "open", "high", "low", "close", "volume")
+    pair = Window.partitionBy("symbol", "event_timestamp")
     return (raw.select("symbol", ts.alias("event_timestamp"), version.alias("_v"), "source_file")
             .filter(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull())
+            .withColumn("_n", F.count(F.lit(1)).over(pair))
+            .filter(F.col("_n") > 1)
             .groupBy("symbol", "event_timestamp").agg(
                 F.count(F.lit(1)).alias("row_count"),
                 F.count_distinct("_v").alias("versions"),

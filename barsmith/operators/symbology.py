@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import symbols
+from barsmith.operators.joins import bounded_broadcast
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -69,11 +70,12 @@ def symbology_anomalies(symbology: DataFrame) -> DataFrame:
 
 
 def bars_without_symbology(bars_raw: DataFrame, bars_typed_date: Column,
-                           symbology: DataFrame) -> DataFrame:
+                           symbology: DataFrame, broadcast_rows: int = 5_000_000) -> DataFrame:
     """Raw bars whose (symbol, instrument, trade date) has no symbology row.
 
     An anti join on three keys; bars with a NULL key are not reported.  The
-    symbology side is deduplicated first, which shrinks the shuffle.
+    symbology side is deduplicated first and broadcast when its size is
+    checked to be small, so the bars are not shuffled.
     """
     b = (bars_raw.select("source_file", "ts_event", "symbol", "instrument_id",
                          bars_typed_date.alias("trade_date"))
@@ -82,5 +84,6 @@ def bars_without_symbology(bars_raw: DataFrame, bars_typed_date: Column,
     s = (symbology.select(F.col("raw_symbol").alias("symbol"), "instrument_id",
                           parse_iso_date(F.col("date")).alias("trade_date"))
          .filter(F.col("trade_date").isNotNull()).distinct())
+    s = bounded_broadcast(s, broadcast_rows)
     return b.join(s, on=["symbol", "instrument_id", "trade_date"], how="left_anti").select(
         "source_file", "ts_event", "symbol", "instrument_id", "trade_date")

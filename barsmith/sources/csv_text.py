@@ -111,13 +111,15 @@ def write_ingest(lines: DataFrame, bars_path: str, quarantine_path: str) -> Data
 
 def dataset_profile(lines: DataFrame) -> DataFrame:
     """Per file: data row count, column count and column names from its header line."""
-    text = clean_line(F.col("line"), F.col("line_no"))
-    prof = lines.groupBy("path").agg(
-        F.max(F.when(F.col("line_no") == 1, text)).alias("_header"),
-        F.count_if((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != "")).alias("row_count"))
-    names = F.split("_header", ",", -1)
-    return prof.select("path", "row_count", F.size(names).cast("int").alias("column_count"),
-                       names.alias("column_names"))
+    counts = lines.groupBy("path").agg(
+        F.count_if((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+        .alias("row_count"))
+    headers = (lines.filter(F.col("line_no") == 1)
+               .select("path", F.split(clean_line(F.col("line"), F.col("line_no")), ",", -1)
+                       .alias("column_names")))
+    prof = counts.join(bounded_broadcast(headers, 1_000_000), on="path", how="left")
+    return prof.select("path", "row_count", F.size("column_names").cast("int").alias("column_count"),
+                       "column_names")
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
