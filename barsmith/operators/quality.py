@@ -55,8 +55,9 @@ def accepted_label_values(indicators: DataFrame, signals: DataFrame) -> DataFram
 
 
 def starter_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The two starter datasets: ids 1 and NULL, and the rows of the first with id 1."""
-    first = spark.createDataFrame([(1,), (None,)], "id int")
+    """The two starter datasets: the bag union of ids 1 and NULL, and its rows with id 1."""
+    first = spark.createDataFrame([(1,)], "id int").unionByName(
+        spark.createDataFrame([(None,)], "id int"))
     return first, first.filter(F.col("id") == 1)
 
 

@@ -33,6 +33,16 @@ def ensure_namespaces(spark: SparkSession, root: str, names=LAYERS) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{os.path.join(root, name + '.db')}'")
 
 
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
+def create_raw_tables(spark: SparkSession, raw: str = "raw") -> None:
+    """Create the typed raw bar and symbology tables if they do not exist yet."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {raw}.ohlcv_1m ({_ddl(RAW_BARS_NO_SOURCE)}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {raw}.symbology ({_ddl(RAW_SYMBOLOGY)}) USING parquet")
+
+
 def drop_view(spark: SparkSession, qualified_name: str) -> None:
     """Drop a view by its qualified name if it exists."""
     spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", args={"name": qualified_name})
@@ -83,6 +93,7 @@ def raw_table_load(spark: SparkSession, bars_path: str | None, symbology_path: s
     A missing input is reported with a NULL count; the other table still loads.
     """
     ensure_namespaces(spark, root, [raw])
+    create_raw_tables(spark, raw)
     counts = [
         ("ohlcv_1m", load_table(spark, _read_if_present(spark, bars_path), f"{raw}.ohlcv_1m",
                                 RAW_BARS_NO_SOURCE)),

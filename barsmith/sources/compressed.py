@@ -75,6 +75,20 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .csv(path, header=True, inferSchema=True, escape='"'))
 
 
+def profile_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per CSV file under ``path`` (compressed or not): data row count, column count and names.
+
+    Rows are counted per file from the scan's ``_metadata.file_path``; the
+    column names come from the header the scan read.
+    """
+    df = read_zst_csv(spark, path)
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return (df.select(F.col("_metadata.file_path").alias("path")).groupBy("path")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select("path", "row_count", F.size(names).cast("int").alias("column_count"),
+                    names.alias("column_names")))
+
+
 def default_csv_name(path: str) -> str:
     """``x.csv.zst`` -> ``x.csv``, ``b.zst`` -> ``b.csv``, ``a.b.zst`` -> ``a.b.csv``."""
     stem = path[:-4] if path.endswith(".zst") else path

@@ -51,13 +51,21 @@ def _write_dated(df: DataFrame, path: str) -> None:
      .partitionBy("trade_date").parquet(path))
 
 
-def current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Rows of output ``name`` as of the last completed batch, in its published column order."""
+def current(spark: SparkSession, root: str, name: str, closed_only: bool = False) -> DataFrame | None:
+    """Rows of output ``name`` as of the last completed batch, in its published column order.
+
+    A day is closed once bars of a later day have arrived.  With
+    ``closed_only`` the latest, still open day is left out; once the source is
+    drained, the default gives every day.
+    """
     path, marks = os.path.join(root, name), os.path.join(root, "markers")
     if not (_exists(spark, path) and _exists(spark, marks)):
         return None
     rows = spark.read.parquet(path)
     latest = spark.read.parquet(marks)
+    if closed_only:
+        newest = latest.agg(F.max("trade_date")).first()[0]
+        latest = latest.filter(F.col("trade_date") < F.lit(newest))
     return rows.join(latest, on=["trade_date", "refresh_batch"], how="left_semi").select(*OUTPUT_COLUMNS[name])
 
 

@@ -124,3 +124,12 @@ def test_csv_export_round_trip_and_skip(spark, scratch):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     first = spark.read.text(target).first().value
     assert first == ",".join(RAW_BARS.fieldNames())
+
+
+def test_profile_of_compressed_files(spark, scratch):
+    src = os.path.join(scratch, "p")
+    _write(os.path.join(src, "a.csv.zst"), zstandard.ZstdCompressor().compress(GOOD))
+    _write(os.path.join(src, "b.csv.zst"), zstandard.ZstdCompressor().compress(GOOD + GOOD[GOOD.index(b"\n") + 1:]))
+    got = {os.path.basename(r.path): (r.row_count, r.column_count)
+           for r in compressed.profile_csv_files(spark, src).collect()}
+    assert got == {"a.csv.zst": (2, 3), "b.csv.zst": (4, 3)}

@@ -101,3 +101,14 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
     quarantined = ingest.read_output(spark, out, "quarantine")
     assert quarantined.count() == 8
     assert quarantined.groupBy("path", "line_no").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_closed_days_leave_out_the_newest_day(spark, scratch):
+    files = _day_files(13)
+    job = refresh.BarRefresh(spark, os.path.join(scratch, "out"))
+    for i, name in enumerate(sorted(files)):
+        job.process(raw_df(spark, files[name]), i)
+    every = refresh.current(spark, job.root, "continuous_bars")
+    closed = refresh.current(spark, job.root, "continuous_bars", closed_only=True)
+    newest = every.agg(F.max("trade_date")).first()[0]
+    assert closed.count() == every.filter(F.col("trade_date") < newest).count() > 0
