@@ -88,3 +88,42 @@ d AS (SELECT l.path, l.line_no, l.line FROM l LEFT JOIN h ON l.path = h.path
         AND (h.header IS NULL OR regexp_replace(l.line, '\r$', '') <> h.header))
 SELECT path, line_no, line FROM d
 QUALIFY row_number() OVER (PARTITION BY path ORDER BY line_no) <= 5"""
+
+BARS_CSV_EXPORT_SQL = "SELECT * FROM minute_bars"
+
+_PARSED = _LINES + r""",
+f AS (
+  SELECT path, line_no, line, t, string_split(t, ',') AS fs FROM l),
+g AS (
+  SELECT path, line_no, line, t, len(fs) AS n,
+         [nullif(regexp_replace(x, '^"(.*)"$', '\1'), '') for x in fs] AS v FROM f),
+c AS (
+  SELECT *,
+    CASE WHEN t = '' OR t = 'ts_event,rtype,publisher_id,instrument_id,open,high,low,close,volume,symbol'
+         THEN NULL
+         WHEN n <> 10 THEN 'field_count'
+         WHEN v[2] IS NOT NULL AND NOT coalesce(regexp_full_match(v[2], '-?\d+') AND try_cast(v[2] AS INTEGER) IS NOT NULL, false) THEN 'bad_rtype'
+         WHEN v[3] IS NOT NULL AND NOT coalesce(regexp_full_match(v[3], '-?\d+') AND try_cast(v[3] AS INTEGER) IS NOT NULL, false) THEN 'bad_publisher_id'
+         WHEN v[4] IS NOT NULL AND NOT coalesce(regexp_full_match(v[4], '-?\d+') AND try_cast(v[4] AS BIGINT) IS NOT NULL, false) THEN 'bad_instrument_id'
+         WHEN v[5] IS NOT NULL AND NOT coalesce(regexp_full_match(v[5], '-?\d+(\.\d+)?') AND try_cast(v[5] AS DECIMAL(12,2)) IS NOT NULL, false) THEN 'bad_open'
+         WHEN v[6] IS NOT NULL AND NOT coalesce(regexp_full_match(v[6], '-?\d+(\.\d+)?') AND try_cast(v[6] AS DECIMAL(12,2)) IS NOT NULL, false) THEN 'bad_high'
+         WHEN v[7] IS NOT NULL AND NOT coalesce(regexp_full_match(v[7], '-?\d+(\.\d+)?') AND try_cast(v[7] AS DECIMAL(12,2)) IS NOT NULL, false) THEN 'bad_low'
+         WHEN v[8] IS NOT NULL AND NOT coalesce(regexp_full_match(v[8], '-?\d+(\.\d+)?') AND try_cast(v[8] AS DECIMAL(12,2)) IS NOT NULL, false) THEN 'bad_close'
+         WHEN v[9] IS NOT NULL AND NOT coalesce(regexp_full_match(v[9], '-?\d+') AND try_cast(v[9] AS BIGINT) IS NOT NULL, false) THEN 'bad_volume'
+    END AS reason,
+    (t = '' OR t = 'ts_event,rtype,publisher_id,instrument_id,open,high,low,close,volume,symbol') AS skipped
+  FROM g)
+"""
+
+INGEST_QUARANTINE_SQL = _PARSED + "SELECT path, line_no, line, reason FROM c WHERE reason IS NOT NULL"
+
+INGEST_FILE_COUNTS_SQL = _PARSED + """
+SELECT path,
+       count(*) FILTER (WHERE NOT skipped AND reason IS NULL)::BIGINT AS kept,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE skipped)::BIGINT AS skipped
+FROM c GROUP BY path"""
+
+RAW_TABLE_LOAD_SQL = """
+SELECT 'ohlcv_1m' AS table_name, count(*)::BIGINT AS row_count FROM minute_bars
+UNION ALL SELECT 'symbology', count(*)::BIGINT FROM symbology"""
