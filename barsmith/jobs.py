@@ -338,6 +338,7 @@ def check_accepted_values(spark, data_dir):
 def quality_report(spark, data_dir):
     """Every declared data check, with failures and pass or fail."""
     from barsmith.schemas import BAR_COLUMNS
+    # One checkpointed frame feeds all four datasets, so the windows run once.
     frame = indicators.indicator_frame(_continuous(spark, data_dir)).checkpoint()
     sig = signals.signal_frame(frame)
     return quality.quality_report(spark, frame.select(*BAR_COLUMNS), frame,

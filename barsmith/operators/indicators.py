@@ -27,8 +27,18 @@ LOOKBACK_ROWS = 50
 
 
 def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
-                    strategy: str = "chunked") -> DataFrame:
-    """Continuous bars plus indicators and exact helper columns, one row per input row."""
+                    strategy: str = "chunked", materialize: bool = True) -> DataFrame:
+    """Continuous bars plus indicators and exact helper columns, one row per input row.
+
+    With ``materialize`` the input series is checkpointed first.  The chunked
+    layout reads its input twice (chunk sizes and rows); a continuous series is
+    small next to the raw bars it is cut from, so writing it once is cheaper
+    than scanning the raw bars again.
+    """
+    if materialize and strategy == "chunked":
+        from barsmith.session import checkpoint_root
+        checkpoint_root(bars.sparkSession)
+        bars = bars.checkpoint(eager=True)
     x, w = series_layout(bars, list(keys), [F.col(c).asc_nulls_first() for c in SERIES_ORDER],
                          "trade_date", LOOKBACK_ROWS, strategy)
     x = (x.withColumn("_close_c", prices.cents(F.col("close_price")))

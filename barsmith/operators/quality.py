@@ -63,18 +63,24 @@ def starter_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 
 def _counts(df: DataFrame, dataset: str, not_null: list[str], unique: list[str] = (),
             accepted: dict[str, list[str]] | None = None) -> DataFrame:
-    """One aggregate computing the failure counts of several checks on one dataset."""
-    aggs, specs = [], []
+    """Failure counts of several checks on one dataset from a single aggregate.
+
+    The not-null and accepted-values counts are columns of one aggregate,
+    turned into rows with ``unpivot``; each unique check is one grouped count.
+    """
+    aggs = []
     for c in not_null:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nn_{c}"))
-        specs.append((c, "not_null", f"_nn_{c}"))
+        aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}|not_null"))
     for c, values in (accepted or {}).items():
-        aggs.append(F.count_distinct(F.when(~F.col(c).isin(values), F.col(c))).alias(f"_av_{c}"))
-        specs.append((c, "accepted_values", f"_av_{c}"))
-    row = df.agg(*aggs)
-    parts = [row.select(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
-                        F.lit(k).alias("check_name"), F.col(a).cast("bigint").alias("failures"))
-             for c, k, a in specs]
+        aggs.append(F.count_distinct(F.when(~F.col(c).isin(values), F.col(c))).cast("bigint")
+                    .alias(f"{c}|accepted_values"))
+    parts = []
+    if aggs:
+        row = df.agg(*aggs)
+        long = row.unpivot([], row.columns, "_spec", "failures")
+        parts.append(long.select(F.lit(dataset).alias("dataset"),
+                                 F.split("_spec", r"\|")[0].alias("column_name"),
+                                 F.split("_spec", r"\|")[1].alias("check_name"), "failures"))
     for c in unique:
         dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(dup.select(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
