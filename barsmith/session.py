@@ -30,3 +30,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` below the checkpoint directory."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Settings that matter at scale: adaptive execution re-plans joins and
+# partition counts from runtime sizes and splits skewed shuffle partitions.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Set the runtime SQL settings above, and the shuffle partition count if given.
+
+    For large inputs choose ``shuffle_partitions`` so that one partition holds
+    a few hundred megabytes (for example total shuffled bytes / 256 MB).
+    """
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
