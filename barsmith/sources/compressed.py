@@ -2,14 +2,16 @@
 
 Spark decodes ``.zst`` input natively, so a scan is an ordinary CSV read and a
 conversion is a read followed by a CSV write, with no intermediate file.  A
-batch converts every discovered file as its own Spark job; jobs run
-concurrently, and a damaged file fails only its own job and is reported.
+batch converts files in groups, one Spark job per group and a few groups at a
+time; a damaged file is isolated by splitting its group and
+reported without stopping the others.
 """
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,35 +105,113 @@ def zst_to_csv(spark: SparkSession, input_path: str, output_path: str | None = N
     return out
 
 
-def _output_for(path: str, input_dir: str, output_dir: str | None) -> str:
-    if output_dir is None:
-        return default_csv_name(path)
-    rel = os.path.relpath(path.split(":", 1)[-1] if path.startswith("file:") else path,
-                          input_dir.split(":", 1)[-1] if input_dir.startswith("file:") else input_dir)
-    return os.path.join(output_dir, default_csv_name(rel))
+def _strip_scheme(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
 
 
-def batch_convert(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                  recursive: bool = False, parallel: int = 8) -> DataFrame:
-    """Convert every ``.zst`` file under ``input_dir``; one report row per file.
+# Characters Spark writes as %XX in partition folder names.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(column: str, value: str) -> str:
+    """Folder name Spark gives the partition ``column=value``."""
+    return column + "=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
 
-    Relative folders are kept below ``output_dir`` so equal names in different
-    folders never collide.  A failed file gets status ``failed`` and its error;
-    the others are unaffected.  No files gives an empty report.
+
+def list_zst_files(spark: SparkSession, input_dir: str, recursive: bool = False) -> list[str]:
+    """``.zst`` files under ``input_dir`` as Spark names them, listed by Spark itself.
+
+    The listing runs in the JVM (in parallel on a cluster); only path strings
+    reach the driver.  Empty files and names starting with ``_`` or ``.`` are
+    not listed, as for any Spark scan.
     """
-    files = [p for p, _ in list_files(spark, input_dir, recursive)]
+    p, fs = _fs_path(spark, input_dir)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        raise NotADirectoryError(input_dir)
+    paths = sorted(r.path for r in spark.read.format("binaryFile")
+                   .option("pathGlobFilter", "*.zst").option("recursiveFileLookup", True)
+                   .load(input_dir).select("path").collect())
+    base = _strip_scheme(input_dir)
+    if not recursive:
+        paths = [x for x in paths if "/" not in _strip_scheme(x)[len(base) + 1:]]
+    return paths
+
+
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """All-text schema named by the header line of one CSV file."""
+    first = spark.read.text(path).first()
+    names = (first.value if first else "").lstrip("\ufeff").rstrip("\r").split(",")
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+def _csv_name_column(base: str) -> Column:
+    """Output name of each scanned file: its path below ``base`` with ``.zst`` replaced as usual."""
+    rel = F.substring(F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
+                      len(base) + 2, 1 << 30)
+    stem = F.regexp_replace(rel, r"\.zst$", "")
+    return F.when(stem.endswith(".csv"), stem).otherwise(F.concat(stem, F.lit(".csv")))
+
+
+def _convert_group(spark: SparkSession, paths: list[str], base: str, output_dir: str,
+                   schema: T.StructType) -> list[tuple]:
+    """Convert a group of files in one Spark job; split the group when the job fails.
+
+    Each file's rows land in their own partition of ``output_dir`` (dynamic
+    partition overwrite, so a retry rewrites only its own files).  When the job
+    fails, each half is retried, so a damaged file ends up alone and is
+    reported with its error while the others convert.
+    """
+    try:
+        df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+              .csv(paths))
+        (df.withColumn("csv_file", _csv_name_column(base)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("header", True)
+         .partitionBy("csv_file").csv(output_dir))
+    except Exception as exc:  # the failing file is isolated below, not raised
+        if len(paths) == 1:
+            return [(paths[0], None, "failed", str(exc).splitlines()[0][:500])]
+        half = len(paths) // 2
+        return (_convert_group(spark, paths[:half], base, output_dir, schema)
+                + _convert_group(spark, paths[half:], base, output_dir, schema))
+    return [(p, os.path.join(output_dir, partition_folder(
+        "csv_file", default_csv_name(_strip_scheme(p)[len(base) + 1:]))), "success", None)
+            for p in paths]
 
-    def run(path):
-        out = _output_for(path, input_dir, output_dir)
-        try:
-            zst_to_csv(spark, path, out)
-            return (path, out, "success", None)
-        except Exception as exc:  # the report carries the failure instead of raising
-            return (path, out, "failed", str(exc).splitlines()[0][:500])
 
+def batch_convert(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                  recursive: bool = False, files_per_job: int = 10_000,
+                  parallel: int = 4) -> DataFrame:
+    """Convert every ``.zst`` file under ``input_dir`` to plain CSV; one report row per file.
+
+    The output is one CSV folder partitioned by ``csv_file``, the input's path
+    below ``input_dir`` with ``.zst`` replaced by the usual naming rule, so
+    equal names in different folders never collide and every row keeps its
+    file.  Files are converted in groups of ``files_per_job``, one Spark job
+    per group, so thousands of day files do not mean thousands of jobs; the
+    files of one run are expected to share the header of the first file.  A
+    damaged file gets status ``failed`` and its error; the others are
+    unaffected.  No files gives an empty report.
+    """
+    paths = list_zst_files(spark, input_dir, recursive)
+    if not paths:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    output_dir = output_dir or input_dir.rstrip("/") + "-csv"
+    schema, unreadable = None, []
+    for p in paths:
+        try:
+            schema = header_schema(spark, p)
+            break
+        except Exception as exc:  # a damaged file cannot name the columns; report it
+            unreadable.append((p, None, "failed", str(exc).splitlines()[0][:500]))
+    paths = paths[len(unreadable):]
+    if schema is None:
+        return spark.createDataFrame(unreadable, REPORT_SCHEMA)
+    base = _strip_scheme(input_dir)
+    groups = [paths[k:k + files_per_job] for k in range(0, len(paths), files_per_job)]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(run, files))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        rows = [r for part in pool.map(
+            lambda g: _convert_group(spark, g, base, output_dir, schema), groups) for r in part]
+    return spark.createDataFrame(unreadable + rows, REPORT_SCHEMA)
 
 
 def batch_summary(report: DataFrame) -> DataFrame:
