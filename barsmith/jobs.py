@@ -9,11 +9,16 @@ plan; nothing is collected to the driver.
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.functions import timecols
 from barsmith.operators import bars as bars_ops
 from barsmith.operators import daily, indicators, quality, roll, signals, symbology
-from barsmith.sources import csv_text, files
-from barsmith.sources.tables import read_table
+from barsmith.plans import layers
+from barsmith.schemas import BAR_COLUMNS, RAW_BARS
+from barsmith.session import work_dir
+from barsmith.sources import csv_text, export, files
+from barsmith.sources.tables import read_table, table_path
 
 # Trade date used by the single-day slices when no date is given.
 DEFAULT_DAY = dt.date(2010, 6, 30)
@@ -59,7 +64,6 @@ def dominant_contract(spark, data_dir):
 
 def day_volume_breakdown(spark, data_dir, day=DEFAULT_DAY):
     """Volume of every raw symbol on one trade date."""
-    from pyspark.sql import functions as F
     totals = roll.daily_symbol_volume(_bars(spark, data_dir))
     return totals.filter(F.col("trade_date") == F.lit(day).cast("date"))
 
@@ -310,8 +314,6 @@ def symbology_anomalies(spark, data_dir):
 
 def bars_without_symbology(spark, data_dir):
     """Raw bars with no matching symbology row for their symbol, instrument and date."""
-    from barsmith.functions import timecols
-    from pyspark.sql import functions as F
     raw = read_table(spark, data_dir, "minute_bars")
     day = timecols.trade_date(timecols.event_time(F.col("ts_event")))
     return symbology.bars_without_symbology(raw, day, _symbology(spark, data_dir))
@@ -337,7 +339,6 @@ def check_accepted_values(spark, data_dir):
 
 def quality_report(spark, data_dir):
     """Every declared data check, with failures and pass or fail."""
-    from barsmith.schemas import BAR_COLUMNS
     # One checkpointed frame feeds all four datasets, so the windows run once.
     frame = indicators.indicator_frame(_continuous(spark, data_dir)).checkpoint()
     sig = signals.signal_frame(frame)
@@ -390,10 +391,6 @@ def preview(spark, data_dir):
 
 def bars_csv_export(spark, data_dir):
     """Raw bars written as a CSV folder and read back with the declared schema."""
-    from barsmith.schemas import RAW_BARS
-    from barsmith.session import work_dir
-    from barsmith.sources import export
-    from barsmith.sources.tables import table_path
     target = work_dir(spark, "bars_csv_export")
     export.export_csv(read_table(spark, data_dir, "minute_bars"), target,
                       source=table_path(data_dir, "minute_bars"))
@@ -404,18 +401,12 @@ def bars_csv_export(spark, data_dir):
 
 def raw_table_load(spark, data_dir):
     """Typed raw tables loaded from the delivered bars and symbology, with row counts."""
-    from barsmith.plans import layers
-    from barsmith.session import work_dir
-    from barsmith.sources.tables import table_path
     return layers.raw_table_load(spark, table_path(data_dir, "minute_bars"),
                                  table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
 
 
 def model_build_run(spark, data_dir):
     """All layers built and published; one row per published dataset."""
-    from barsmith.plans import layers
-    from barsmith.session import work_dir
-    from barsmith.sources.tables import table_path
     return layers.model_build_run(spark, table_path(data_dir, "minute_bars"),
                                   table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
 
