@@ -7,10 +7,11 @@ than one scan per check.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import timecols
+from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import BAR_COLUMNS, DECISION_LABELS, TREND_LABELS
 
 # Columns of the continuous series declared not-NULL.
@@ -106,28 +107,31 @@ def quality_report(spark: SparkSession, continuous: DataFrame, indicators: DataF
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def duplicate_bar_report(raw: DataFrame) -> DataFrame:
+def duplicate_bar_report(raw: DataFrame, broadcast_rows: int = 5_000_000) -> DataFrame:
     """(symbol, minute) pairs held by more than one row, as exact repeats or conflicts.
 
-    One shuffle by (symbol, minute) counts the rows of each pair with a window;
-    only pairs held more than once go on to the distinct counts, which reuse
-    that partitioning, so the distinct aggregation never touches the bulk of
-    the bars.
+    Copies collapse before any wide step: row counts per pair are a partial
+    (map-side) aggregate, so even a pair with a huge number of copies sends
+    one row per task; only the pairs held more than once are joined back
+    (broadcast when checked to be small), and their copies are collapsed again
+    per (version, file) before the distinct counts.
     """
     ts = timecols.event_time(F.col("ts_event"))
     version = F.struct("instrument_id", "open", "high", "low", "close", "volume")
-    pair = Window.partitionBy("symbol", "event_timestamp")
-    return (raw.select("symbol", ts.alias("event_timestamp"), version.alias("_v"), "source_file")
-            .filter(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull())
-            .withColumn("_n", F.count(F.lit(1)).over(pair))
-            .filter(F.col("_n") > 1)
-            .groupBy("symbol", "event_timestamp").agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct("_v").alias("versions"),
-                F.count_distinct("source_file").alias("file_count"))
-            .filter(F.col("row_count") > 1)
-            .withColumn("kind", F.when(F.col("versions") == 1, F.lit("repeat"))
-                        .otherwise(F.lit("conflict"))))
+    bars = (raw.select("symbol", ts.alias("event_timestamp"), version.alias("_v"), "source_file")
+            .filter(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull()))
+    pairs = (bars.groupBy("symbol", "event_timestamp").agg(F.count(F.lit(1)).alias("row_count"))
+             .filter(F.col("row_count") > 1))
+    pairs = bounded_broadcast(pairs, broadcast_rows)
+    held = (bars.join(pairs.select("symbol", "event_timestamp"), ["symbol", "event_timestamp"], "left_semi")
+            .groupBy("symbol", "event_timestamp", "_v", "source_file").agg(F.count(F.lit(1)).alias("_n")))
+    stats = held.groupBy("symbol", "event_timestamp").agg(
+        F.count_distinct("_v").alias("versions"),
+        F.count_distinct("source_file").alias("file_count"))
+    return (pairs.join(stats, ["symbol", "event_timestamp"])
+            .select("symbol", "event_timestamp", "row_count", "versions", "file_count",
+                    F.when(F.col("versions") == 1, F.lit("repeat")).otherwise(F.lit("conflict"))
+                    .alias("kind")))
 
 
 def late_bar_report(raw: DataFrame) -> DataFrame:
