@@ -153,17 +153,23 @@ def _csv_name_column(base: str) -> Column:
 
 
 def _convert_group(spark: SparkSession, paths: list[str], base: str, output_dir: str,
-                   schema: T.StructType) -> list[tuple]:
+                   schema: T.StructType, whole_dir: str | None = None) -> list[tuple]:
     """Convert a group of files in one Spark job; split the group when the job fails.
 
     Each file's rows land in their own partition of ``output_dir`` (dynamic
     partition overwrite, so a retry rewrites only its own files).  When the job
     fails, each half is retried, so a damaged file ends up alone and is
-    reported with its error while the others convert.
+    reported with its error while the others convert.  With ``whole_dir`` the
+    first attempt scans that folder recursively (one listing instead of
+    resolving every path).
     """
     try:
-        df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-              .csv(paths))
+        reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+        if whole_dir is not None:
+            df = (reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.zst")
+                  .csv(whole_dir))
+        else:
+            df = reader.csv(paths)
         (df.withColumn("csv_file", _csv_name_column(base)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("header", True)
          .partitionBy("csv_file").csv(output_dir))
@@ -207,6 +213,9 @@ def batch_convert(spark: SparkSession, input_dir: str, output_dir: str | None =
     if schema is None:
         return spark.createDataFrame(unreadable, REPORT_SCHEMA)
     base = _strip_scheme(input_dir)
+    if recursive and not unreadable and len(paths) <= files_per_job:
+        rows = _convert_group(spark, paths, base, output_dir, schema, whole_dir=input_dir)
+        return spark.createDataFrame(rows, REPORT_SCHEMA)
     groups = [paths[k:k + files_per_job] for k in range(0, len(paths), files_per_job)]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = [r for part in pool.map(
