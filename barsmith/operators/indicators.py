@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import labels, prices
 from barsmith.operators.series import series_layout
 from barsmith.schemas import INDICATOR_COLUMNS
+from barsmith.session import checkpoint_root
 
 # Order of rows within a series: time, then prices, volume and instrument (NULLs first).
 SERIES_ORDER = ["event_timestamp", "open_price", "high_price", "low_price", "close_price",
@@ -35,12 +36,13 @@ def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
     small next to the raw bars it is cut from, so writing it once is cheaper
     than scanning the raw bars again.
     """
+    rows = None
     if materialize and strategy == "chunked":
-        from barsmith.session import checkpoint_root
         checkpoint_root(bars.sparkSession)
         bars = bars.checkpoint(eager=True)
+        rows = bars.count()
     x, w = series_layout(bars, list(keys), [F.col(c).asc_nulls_first() for c in SERIES_ORDER],
-                         "trade_date", LOOKBACK_ROWS, strategy)
+                         "trade_date", LOOKBACK_ROWS, strategy, input_rows=rows)
     x = (x.withColumn("_close_c", prices.cents(F.col("close_price")))
           .withColumn("_high_c", prices.cents(F.col("high_price")))
           .withColumn("_low_c", prices.cents(F.col("low_price")))

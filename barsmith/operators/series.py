@@ -41,11 +41,15 @@ def whole_layout(df: DataFrame, keys: list[str], order_cols: list) -> tuple[Data
 
 
 def halo_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str,
-                lookback: int, broadcast_rows: int = 2_000_000) -> tuple[DataFrame, WindowSpec]:
+                lookback: int, broadcast_rows: int = 2_000_000,
+                input_rows: int | None = None) -> tuple[DataFrame, WindowSpec]:
     """Chunk each series by ``chunk_col`` and add ``lookback`` preceding rows to every chunk.
 
     Returns the expanded rows (with ``_seq`` and ``_home``) and the window spec
     to use over them.  NULL key or chunk values are ordinary values here.
+    The chunk table has at most one row per input row, so when the caller
+    knows ``input_rows`` and it is within ``broadcast_rows`` the table is
+    broadcast without a separate size check.
     """
     in_chunk = Window.partitionBy(*keys, chunk_col)
     rows = df.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*order_cols)).cast("bigint"))
@@ -61,7 +65,10 @@ def halo_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str
         F.struct(F.col(ct_names[chunk_col]).alias("t"), F.col("_start").alias("s"))).over(
         by_series.rowsBetween(1, lookback))).drop("_n")
 
-    small = bounded_broadcast(chunks, broadcast_rows)
+    if input_rows is not None and input_rows <= broadcast_rows:
+        small = F.broadcast(chunks)
+    else:
+        small = bounded_broadcast(chunks, broadcast_rows)
     cond = [rows[c].eqNullSafe(small[a]) for c, a in ct_names.items()]
     joined = rows.join(small, on=cond, how="inner").drop(*ct_names.values())
     joined = joined.withColumn("_seq", F.col("_start") + F.col("_rn") - 1)
@@ -78,10 +85,11 @@ def halo_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str
 
 
 def series_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str,
-                  lookback: int, strategy: str = "chunked") -> tuple[DataFrame, WindowSpec]:
+                  lookback: int, strategy: str = "chunked",
+                  input_rows: int | None = None) -> tuple[DataFrame, WindowSpec]:
     """Pick the chunked (default) or whole-series layout; both give identical windows."""
     if strategy == "whole":
         return whole_layout(df, keys, order_cols)
     if strategy == "chunked":
-        return halo_layout(df, keys, order_cols, chunk_col, lookback)
+        return halo_layout(df, keys, order_cols, chunk_col, lookback, input_rows=input_rows)
     raise ValueError(f"unknown series strategy {strategy!r}")
