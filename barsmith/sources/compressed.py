@@ -10,6 +10,7 @@ reported without stopping the others.
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,20 @@ def _csv_name_column(base: str) -> Column:
     return F.when(stem.endswith(".csv"), stem).otherwise(F.concat(stem, F.lit(".csv")))
 
 
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of one write, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _convert_group(spark: SparkSession, paths: list[str], base: str, output_dir: str,
                    schema: T.StructType, whole_dir: str | None = None) -> list[tuple]:
     """Convert a group of files in one Spark job; split the group when the job fails.
@@ -170,9 +185,12 @@ def _convert_group(spark: SparkSession, paths: list[str], base: str, output_dir:
                   .csv(whole_dir))
         else:
             df = reader.csv(paths)
-        (df.withColumn("csv_file", _csv_name_column(base)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("header", True)
-         .partitionBy("csv_file").csv(output_dir))
+        # Concurrent writers per task let the partitioned write skip its sort by
+        # partition, so every file keeps its line order.
+        with _session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", "256"):
+            (df.withColumn("csv_file", _csv_name_column(base)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").option("header", True)
+             .partitionBy("csv_file").csv(output_dir))
     except Exception as exc:  # the failing file is isolated below, not raised
         if len(paths) == 1:
             return [(paths[0], None, "failed", str(exc).splitlines()[0][:500])]

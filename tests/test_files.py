@@ -133,3 +133,17 @@ def test_profile_of_compressed_files(spark, scratch):
     got = {os.path.basename(r.path): (r.row_count, r.column_count)
            for r in compressed.profile_csv_files(spark, src).collect()}
     assert got == {"a.csv.zst": (2, 3), "b.csv.zst": (4, 3)}
+
+
+def test_batch_convert_keeps_line_order(spark, scratch):
+    src = os.path.join(scratch, "ordered")
+    header = b"k,v\n"
+    for name in ("a", "b", "c"):
+        body = b"".join(b"%d,%s\n" % (i, name.encode()) for i in range(5000))
+        _write(os.path.join(src, "J", f"{name}.csv.zst"), zstandard.ZstdCompressor().compress(header + body))
+    report = compressed.batch_convert(spark, src, os.path.join(scratch, "ordered-out"), recursive=True)
+    for r in report.collect():
+        assert r.status == "success"
+        lines = [x.value for x in spark.read.text(r.output).collect()]
+        assert lines[0] == "k,v"
+        assert [int(x.split(",")[0]) for x in lines[1:]] == list(range(5000))
