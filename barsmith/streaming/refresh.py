@@ -76,19 +76,29 @@ class BarRefresh:
         self.spark, self.root, self.lookback = spark, root, lookback
         self.raw_path = os.path.join(root, "raw_store")
 
-    def history(self, before) -> DataFrame | None:
-        """The last ``lookback`` published continuous rows of each symbol before date ``before``.
-
-        A row-number filter per symbol, which Spark runs as a partial top-k
-        before the shuffle.
+    def history(self, before, symbols: DataFrame, window_days: int = 14) -> DataFrame | None:
+        """The last ``lookback`` published continuous rows of each symbol in ``symbols`` before ``before``.
+
+        Reads the published date partitions of the ``window_days`` before
+        ``before`` first (partition pruning); only symbols with fewer than
+        ``lookback`` rows there are looked up in older partitions.  The last
+        rows per symbol are a row-number filter, which Spark runs as a partial
+        top-k before the shuffle.
         """
         cont = current(self.spark, self.root, "continuous_bars")
         if cont is None:
             return None
+        start = F.date_sub(F.lit(before).cast("date"), window_days)
+        earlier = cont.filter(F.col("trade_date") < F.lit(before)).join(symbols, "raw_symbol", "left_semi")
+        recent = earlier.filter(F.col("trade_date") >= start)
+        full = recent.groupBy("raw_symbol").count().filter(F.col("count") >= self.lookback)
+        short = symbols.join(full, "raw_symbol", "left_anti")
+        if short.limit(1).count() > 0:
+            older = earlier.filter(F.col("trade_date") < start).join(short, "raw_symbol", "left_semi")
+            recent = recent.unionByName(older)
         w = Window.partitionBy("raw_symbol").orderBy(
             *[F.col(c).desc_nulls_last() for c in indicators.SERIES_ORDER])
-        return (cont.filter(F.col("trade_date") < F.lit(before))
-                .withColumn("_back", F.row_number().over(w))
+        return (recent.withColumn("_back", F.row_number().over(w))
                 .filter(F.col("_back") <= self.lookback).drop("_back"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +114,7 @@ class BarRefresh:
         store = self.spark.read.parquet(self.raw_path).filter(F.col("trade_date") >= F.lit(first))
         fresh = roll.continuous_bars(bars_ops.normalize_bars(store.drop("trade_date", "refresh_batch")))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        hist = self.history(first)
+        hist = self.history(first, fresh.select("raw_symbol").distinct())
         series = fresh if hist is None else hist.unionByName(fresh)
         frame = (indicators.indicator_frame(series)
                  .filter(F.col("trade_date") >= F.lit(first))
