@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files barsmith.zip -m barsmith trading_signals /data/tables /out/trading_signals
+    spark-submit --py-files barsmith.zip barsmith/__main__.py trading_signals /data/tables /out/signals
+    python -m barsmith trading_signals /data/tables /out/signals
 
 Arguments: job name (a function of ``barsmith.jobs``), the folder holding the
 delivered tables, the output folder, and optionally ``--format`` (parquet by
