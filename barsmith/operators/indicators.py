@@ -28,21 +28,30 @@ LOOKBACK_ROWS = 50
 
 
 def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
-                    strategy: str = "chunked", materialize: bool = True) -> DataFrame:
+                    strategy: str = "chunked", materialize: bool = True,
+                    chunk: str = "day") -> DataFrame:
     """Continuous bars plus indicators and exact helper columns, one row per input row.
 
     With ``materialize`` the input series is checkpointed first.  The chunked
     layout reads its input twice (chunk sizes and rows); a continuous series is
     small next to the raw bars it is cut from, so writing it once is cheaper
-    than scanning the raw bars again.
+    than scanning the raw bars again.  ``chunk`` is ``day`` (windows then share
+    their partitioning with the daily roll-up) or ``hour`` for series whose
+    single days are too large for one task.
     """
     rows = None
     if materialize and strategy == "chunked":
         checkpoint_root(bars.sparkSession)
         bars = bars.checkpoint(eager=True)
         rows = bars.count()
+    chunk_col = "trade_date"
+    if chunk == "hour":
+        chunk_col = "_chunk"
+        bars = bars.withColumn(chunk_col, F.date_trunc("hour", F.col("event_timestamp")))
+    elif chunk != "day":
+        raise ValueError(f"unknown chunk {chunk!r}")
     x, w = series_layout(bars, list(keys), [F.col(c).asc_nulls_first() for c in SERIES_ORDER],
-                         "trade_date", LOOKBACK_ROWS, strategy, input_rows=rows)
+                         chunk_col, LOOKBACK_ROWS, strategy, input_rows=rows)
     x = (x.withColumn("_close_c", prices.cents(F.col("close_price")))
           .withColumn("_high_c", prices.cents(F.col("high_price")))
           .withColumn("_low_c", prices.cents(F.col("low_price")))
@@ -92,7 +101,7 @@ def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
         .alias("momentum_classification"),
         labels.volatility_classification(F.col("_range_c"), F.col("_rs20"), F.col("_rn20"))
         .alias("volatility_classification"),
-    ).drop("_home")
+    ).drop("_home", "_chunk")
 
 
 def technical_indicators(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),

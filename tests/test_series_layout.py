@@ -58,3 +58,11 @@ def test_result_independent_of_row_order_and_partitions(spark):
     other = indicators.technical_indicators(roll.continuous_bars(
         bars_ops.normalize_bars(raw_df(spark, shuffled).repartition(5))))
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_hourly_chunks_equal_whole_series(spark):
+    rows = _random_rows(21)
+    bars = bars_ops.normalize_bars(raw_df(spark, rows))
+    a = indicators.indicator_frame(bars, chunk="hour").select(*indicators.INDICATOR_COLUMNS)
+    b = indicators.technical_indicators(bars, strategy="whole")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
