@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from barsmith.schemas import RAW_BARS
 from barsmith.sources import csv_text
 
 LINE_SCHEMA = T.StructType([
@@ -29,10 +30,15 @@ KEPT_COLUMNS = ["source_file", "line_no"] + [n for n, _, _ in csv_text.BAR_FIELD
 
 
 class LineIngest:
-    """Per-batch parsing and writing for the ingest stream, below ``root``."""
+    """Per-batch parsing and writing for the ingest stream, below ``root``.
 
-    def __init__(self, root: str):
-        self.root = root
+    With ``raw_table`` the kept rows are also written into the raw bar table
+    (partitioned by source file, as ``sources.landing`` lays it out) with
+    dynamic partition overwrite, so each file is in the table exactly once.
+    """
+
+    def __init__(self, root: str, raw_table: str | None = None):
+        self.root, self.raw_table = root, raw_table
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
@@ -41,16 +47,22 @@ class LineIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = csv_text.parse_bar_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        self._write(csv_text.kept_bars(parsed), "bars", batch_id)
+        kept = csv_text.kept_bars(parsed)
+        self._write(kept, "bars", batch_id)
+        if self.raw_table is not None:
+            (kept.drop("line_no").select(*RAW_BARS.fieldNames()).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
+             .parquet(self.raw_table))
         self._write(csv_text.quarantined_lines(parsed), "quarantine", batch_id)
         self._write(csv_text.ingest_counts(parsed), "file_counts", batch_id)
         parsed.unpersist()
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
-          files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+          files_per_batch: int = 4, available_now: bool = True,
+          raw_table: str | None = None) -> StreamingQuery:
     """Start the ingest stream over line files landing in ``landing_dir``."""
-    ingest = LineIngest(root)
+    ingest = LineIngest(root, raw_table)
     stream = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
     writer = stream.writeStream.foreachBatch(ingest.process).option("checkpointLocation", checkpoint)

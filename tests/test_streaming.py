@@ -11,6 +11,7 @@ from bars import bar, raw_df
 from barsmith.operators import bars as bars_ops
 from barsmith.operators import daily, indicators, roll, signals
 from barsmith.sources import csv_text
+from barsmith.sources import landing as landing_mod
 from barsmith.streaming import ingest, refresh
 
 
@@ -92,12 +93,15 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
         for p in phase:
             df = spark.createDataFrame([r for r in rows if r[0] == p], ingest.LINE_SCHEMA)
             _land(df, landing, os.path.basename(p), base + paths.index(p))
-        ingest.start(spark, landing, out, ckpt, files_per_batch=1).awaitTermination()
+        ingest.start(spark, landing, out, ckpt, files_per_batch=1,
+                     raw_table=os.path.join(scratch, "raw")).awaitTermination()
     lines = spark.createDataFrame(rows, ingest.LINE_SCHEMA)
     want = csv_text.raw_bar_ingest(lines)
     got = ingest.read_output(spark, out, "bars")
     assert got.count() == 12
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    table = landing_mod.read_bar_table(spark, os.path.join(scratch, "raw"))
+    assert table.count() == 12 and table.select("source_file").distinct().count() == 4
     quarantined = ingest.read_output(spark, out, "quarantine")
     assert quarantined.count() == 8
     assert quarantined.groupBy("path", "line_no").count().filter(F.col("count") > 1).count() == 0
