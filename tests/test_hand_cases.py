@@ -147,3 +147,32 @@ def test_dates_and_hours_ignore_session_zone(spark):
     assert [(r.trade_date, r.hour_of_day) for r in got] == [
         (dt.date(2024, 3, 10), 1), (dt.date(2024, 3, 10), 23)]
     assert got[1].event_timestamp == dt.datetime(2024, 3, 10, 23, 59, 0, 123456)
+
+
+def test_roll_against_brute_force(spark):
+    import random
+    rng = random.Random(17)
+    rows = []
+    for n in range(400):
+        day = DAY + dt.timedelta(days=rng.randint(0, 5), minutes=rng.randint(0, 50))
+        sym = rng.choice(["NQH4", "NQM4", "NQU4", None, "nqh4", "NQH4 "])
+        vol = rng.choice([None, 1, 2, 3, 5])
+        rows.append(bar(day, sym, 1, 1, 1, 1, vol, inst=n % 3))
+    rows.append(bar(None, "NQH4", 1, 1, 1, 1, 99))
+    totals = {}
+    for r in rows:
+        ts, sym, vol = r[0], r[9], r[8]
+        if ts is None:
+            continue
+        key = (ts[:10], sym)
+        totals.setdefault(key, None)
+        if vol is not None:
+            totals[key] = (totals[key] or 0) + vol
+    best = {}
+    for (d, sym), v in totals.items():
+        if v is not None:
+            best[d] = max(best.get(d, v), v)
+    winners = {(d, s) for (d, s), v in totals.items() if v is not None and v == best[d] and s is not None}
+    expected = sorted((r[0][:10], r[9]) for r in rows if r[0] is not None and (r[0][:10], r[9]) in winners)
+    got = sorted((str(r.trade_date), r.raw_symbol) for r in cont_of(spark, rows).collect())
+    assert got == expected
