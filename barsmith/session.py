@@ -49,6 +49,10 @@ def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = N
 
     For large inputs choose ``shuffle_partitions`` so that one partition holds
     a few hundred megabytes (for example total shuffled bytes / 256 MB).
+    Long-running sessions (streams) should also start with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` so checkpoint
+    files of finished batches are removed; that setting cannot change at run
+    time.
     """
     for key, value in SCALE_SETTINGS.items():
         spark.conf.set(key, value)
