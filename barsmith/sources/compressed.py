@@ -106,8 +106,12 @@ def zst_to_csv(spark: SparkSession, input_path: str, output_path: str | None = N
     return out
 
 
+# Scheme and authority of a file URI (``file:``, ``hdfs://host:port``).
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def _strip_scheme(path: str) -> str:
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
+    return re.sub(_SCHEME, "", path).rstrip("/")
 
 
 # Characters Spark writes as %XX in partition folder names.
@@ -147,7 +151,7 @@ def header_schema(spark: SparkSession, path: str) -> T.StructType:
 
 def _csv_name_column(base: str) -> Column:
     """Output name of each scanned file: its path below ``base`` with ``.zst`` replaced as usual."""
-    rel = F.substring(F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
+    rel = F.substring(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, ""),
                       len(base) + 2, 1 << 30)
     stem = F.regexp_replace(rel, r"\.zst$", "")
     return F.when(stem.endswith(".csv"), stem).otherwise(F.concat(stem, F.lit(".csv")))
