@@ -66,3 +66,15 @@ def test_hourly_chunks_equal_whole_series(spark):
     a = indicators.indicator_frame(bars, chunk="hour").select(*indicators.INDICATOR_COLUMNS)
     b = indicators.technical_indicators(bars, strategy="whole")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_null_series_keys_are_their_own_series(spark):
+    rows = _random_rows(5)
+    # Made-up rows: a share of the bars lose their instrument id.
+    rows = [r[:3] + ((None,) if i % 7 == 0 else (r[3],)) + r[4:] for i, r in enumerate(rows)]
+    bars = bars_ops.normalize_bars(raw_df(spark, rows))
+    keys = ("raw_symbol", "instrument_id")
+    a = indicators.technical_indicators(bars, keys=keys, strategy="chunked")
+    b = indicators.technical_indicators(bars, keys=keys, strategy="whole")
+    assert a.count() == len(rows)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
