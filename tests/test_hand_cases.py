@@ -176,3 +176,13 @@ def test_roll_against_brute_force(spark):
     expected = sorted((r[0][:10], r[9]) for r in rows if r[0] is not None and (r[0][:10], r[9]) in winners)
     got = sorted((str(r.trade_date), r.raw_symbol) for r in cont_of(spark, rows).collect())
     assert got == expected
+
+
+def test_exchange_time_follows_daylight_saving(spark):
+    rows = [bar("2024-03-10T06:59:00Z", "NQH4", 1, 1, 1, 1, 1), bar("2024-03-10T07:00:00Z", "NQH4", 1, 1, 1, 1, 1),
+            bar("2024-03-10T13:30:00Z", "NQH4", 1, 1, 1, 1, 1)]
+    got = bars_ops.exchange_time_sessions(cont_of(spark, rows)).orderBy("event_timestamp").collect()
+    assert [(r.local_timestamp, r.local_hour, r.trading_session) for r in got] == [
+        (dt.datetime(2024, 3, 10, 1, 59), 1, "EXTENDED_HOURS"),
+        (dt.datetime(2024, 3, 10, 3, 0), 3, "EXTENDED_HOURS"),
+        (dt.datetime(2024, 3, 10, 9, 30), 9, "REGULAR_HOURS")]
