@@ -147,3 +147,67 @@ def test_batch_convert_keeps_line_order(spark, scratch):
         lines = [x.value for x in spark.read.text(r.output).collect()]
         assert lines[0] == "k,v"
         assert [int(x.split(",")[0]) for x in lines[1:]] == list(range(5000))
+
+
+def _python_parse(line, line_no):
+    """A plain-Python reading of one bar line, for comparison with the Spark parser."""
+    import re as _re
+    from decimal import ROUND_HALF_UP, Decimal
+    text = line[:-1] if line.endswith("\r") else line
+    if line_no == 1 and text.startswith("﻿"):
+        text = text[1:]
+    if text == "" or text == "ts_event,rtype,publisher_id,instrument_id,open,high,low,close,volume,symbol":
+        return "skipped"
+    fields = text.split(",")
+    if len(fields) != 10:
+        return "rejected"
+    vals = []
+    for i, f in enumerate(fields):
+        m = _re.fullmatch(r'"(.*)"', f, _re.S)
+        f = m.group(1) if m else f
+        if f == "":
+            vals.append(None)
+            continue
+        if i in (1, 2, 3, 8):
+            if not _re.fullmatch(r"-?\d+", f):
+                return "rejected"
+            v = int(f)
+            if (i in (1, 2) and not -2**31 <= v < 2**31) or not -2**63 <= v < 2**63:
+                return "rejected"
+            vals.append(v)
+        elif i in (4, 5, 6, 7):
+            if not _re.fullmatch(r"-?\d+(\.\d+)?", f):
+                return "rejected"
+            v = Decimal(f).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            if abs(v) >= Decimal(10) ** 10:
+                return "rejected"
+            vals.append(v)
+        else:
+            vals.append(f)
+    return tuple(vals)
+
+
+def test_csv_parser_matches_plain_python(spark):
+    import random
+    rng = random.Random(4)
+    pieces = ["2024-01-02T09:30:00Z", "33", "1", "-7", "100.125", "99.995", "-0.5", "1e3", "N/A", "",
+              '"NQH4"', "NQH4", "12345678901", "99999999999.99", "3.", "+4", " 5", "2147483648"]
+    lines = []
+    for n in range(1, 400):
+        k = rng.choice([9, 10, 10, 10, 11])
+        line = ",".join(rng.choice(pieces) for _ in range(k))
+        if rng.random() < 0.1:
+            line += "\r"
+        lines.append(("f", n + 1, line))
+    lines.append(("f", 1, "﻿ts_event,rtype,publisher_id,instrument_id,open,high,low,close,volume,symbol\r"))
+    df = spark.createDataFrame(lines, "path string, line_no long, line string")
+    parsed = {r.line_no: r for r in csv_text.parse_bar_lines(df).collect()}
+    names = [n for n, _, _ in csv_text.BAR_FIELDS]
+    for _, n, line in lines:
+        want = _python_parse(line, n)
+        got = parsed[n]
+        if isinstance(want, tuple):
+            assert got["_class"] == "kept", (line, got.reason)
+            assert tuple(got[c] for c in names) == want, line
+        else:
+            assert got["_class"] == want, (line, got.reason)
