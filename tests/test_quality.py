@@ -37,3 +37,31 @@ def test_quality_report_rows(spark, sf_mid):
     days = jobs.daily_summary(spark, sf_mid)
     dups = days.groupBy("trade_date").count().filter(F.col("count") > 1).count()
     assert rep[("daily_summary", "trade_date", "unique")][0] == dups
+
+
+def test_duplicate_report_against_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    from bars import bar, raw_df
+    rng = random.Random(8)
+    rows = []
+    for _ in range(300):
+        m = rng.randint(0, 20)
+        ts = rng.choice([f"2024-01-02T09:{m:02d}:00Z", f"2024-01-02T09:{m:02d}:00.000000000Z"])
+        rows.append(bar(ts, rng.choice(["NQH4", "NQM4", None]), rng.choice([1, None]), 2, 1,
+                        rng.choice([1, 2]), rng.choice([3, None]), src=rng.choice(["a", "b"])))
+    groups = defaultdict(list)
+    for r in rows:
+        if r[9] is not None:
+            groups[(r[9], r[0][:19])].append(r)
+    want = {}
+    for (sym, minute), rs in groups.items():
+        if len(rs) > 1:
+            versions = len({(r[3], r[4], r[5], r[6], r[7], r[8]) for r in rs})
+            want[(sym, minute)] = (len(rs), versions, len({r[10] for r in rs}),
+                                   "repeat" if versions == 1 else "conflict")
+    got = {(r.symbol, r.event_timestamp.strftime("%Y-%m-%dT%H:%M:%S")):
+           (r.row_count, r.versions, r.file_count, r.kind)
+           for r in quality.duplicate_bar_report(raw_df(spark, rows)).collect()}
+    assert got == want
