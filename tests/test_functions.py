@@ -42,3 +42,20 @@ def test_labels_and_decisions(spark):
     votes = spark.createDataFrame([(2, 0), (1, 0), (0, 3), (0, 1), (3, 1), (0, 0)], "u int, d int")
     got = [r.x for r in votes.select(labels.decision(F.col("u"), F.col("d")).alias("x")).collect()]
     assert got == ["STRONG_BUY", "BUY", "STRONG_SELL", "SELL", "HOLD", "HOLD"]
+
+
+def test_date_parsing_edges(spark):
+    import datetime as dt
+
+    from barsmith.functions import timecols
+    from barsmith.operators.symbology import parse_iso_date
+    df = spark.createDataFrame(
+        [("2025-09-15", "landing/J/xfut-md1-20250915.ohlcv-1m.csv.zst"),
+         ("2025/09/15", "landing/J/xfut-md1-2025091.csv.zst"),
+         ("2025-02-30", "landing/J/xfut-md1-20251340.csv.zst"),
+         ("", "landing/J/notes.txt"),
+         ("2025-9-15", None)], "d string, p string")
+    got = [(r.a, r.b) for r in df.select(parse_iso_date(F.col("d")).alias("a"),
+                                         timecols.file_date(F.col("p")).alias("b")).collect()]
+    assert got == [(dt.date(2025, 9, 15), dt.date(2025, 9, 15)), (None, None), (None, None),
+                   (None, None), (None, None)]
