@@ -10,13 +10,14 @@ micro-batch:
    winner depends only on that date's bars), with the last ``lookback`` rows
    of each symbol before ``d`` taken from the published series as history, so
    every 50-row frame and lag is filled exactly;
-4. writes the recomputed rows of each output, tagged with the batch id, into
-   date partitions (dynamic partition overwrite), and finally a marker row per
-   recomputed date naming that batch.
+4. writes the recomputed rows of each output into partitions keyed by date
+   and batch id (dynamic partition overwrite, so earlier batches' rows stay
+   in place), and finally a marker row per recomputed date naming that batch.
 
 A reader keeps, per date, only the rows of the batch its marker names
 (``current``), so a day whose rows a late bar removed never shows stale rows,
-and a batch stopped half way stays invisible until its markers are written.
+and a batch stopped half way stays invisible (readers keep seeing the
+previous batch's rows) until its markers are written.
 Earlier dates are never rewritten.  The stream's checkpoint makes a restart
 resume at the first uncommitted batch.
 """
@@ -46,9 +47,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_dated(df: DataFrame, path: str) -> None:
+def _write_dated(df: DataFrame, path: str, by_batch: bool = True) -> None:
+    """Write date partitions (and, for outputs, one sub-partition per batch) idempotently."""
+    parts = ["trade_date", "refresh_batch"] if by_batch else ["trade_date"]
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date").parquet(path))
+     .partitionBy(*parts).parquet(path))
 
 
 def current(spark: SparkSession, root: str, name: str, closed_only: bool = False) -> DataFrame | None:
@@ -62,7 +65,8 @@ def current(spark: SparkSession, root: str, name: str, closed_only: bool = False
     if not (_exists(spark, path) and _exists(spark, marks)):
         return None
     rows = spark.read.parquet(path)
-    latest = spark.read.parquet(marks)
+    latest = spark.read.parquet(marks).withColumn("refresh_batch", F.col("refresh_batch").cast("bigint"))
+    rows = rows.withColumn("refresh_batch", F.col("refresh_batch").cast("bigint"))
     if closed_only:
         newest = latest.agg(F.max("trade_date")).first()[0]
         latest = latest.filter(F.col("trade_date") < F.lit(newest))
@@ -128,7 +132,7 @@ class BarRefresh:
                      .select("*", stamp), os.path.join(self.root, "trading_signals"))
         markers = (store.filter(F.col("trade_date").isNotNull()).select("trade_date").distinct()
                    .select("trade_date", stamp))
-        _write_dated(markers, os.path.join(self.root, "markers"))
+        _write_dated(markers, os.path.join(self.root, "markers"), by_batch=False)
         frame.unpersist()
         fresh.unpersist()
 
