@@ -96,8 +96,9 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     common = np.zeros((len(sets), len(sets)), np.float64)
-    width = max(1, (16 << 20) // len(sets))  # columns held at once
-    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+    last = int(columns[-1]) + 1 if len(columns) else 0
+    width = max(1, min(last, (16 << 20) // len(sets)))  # columns held at once
+    for first in range(0, last, width):
         a, b = np.searchsorted(columns, [first, first + width])
         held = np.zeros((len(sets), width), np.float32)
         held[rows[a:b], columns[a:b] - first] = 1
