@@ -33,11 +33,10 @@ RULES = {
     "capitals": ("n_capitals / word_chars", [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2]),
 }
 
-# Windows of three words as hashes with their places; those that occur twice are neighbours once sorted.
-# Counting up to three new places from one such window to the next gives the words that they cover.
+# Windows of three words as hashes with their places (the last two are shorter and equal no other); those that
+# occur twice are neighbours once sorted.  Counting up to three new places from one such window to the next gives the words that they cover.
 _REPEATED_WORDS = """
-    transform(array(transform(sequence(0, greatest(size(words) - 3, 0)), i ->
-        xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)))), h ->
+    transform(array(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))), h ->
       if(size(words) < 4 or size(array_distinct(h)) = size(h), 0L,
         transform(array(sort_array(transform(h, (x, i) -> struct(x as h, i as i)))), s ->
           aggregate(
