@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from barsmith.llm.batches import map_batches, slices, utf8
 #: Distinct words remembered by one Python worker (about 150 bytes each).
 MEMO_WORDS = 1_000_000
 
+#: Signs that a tokenizer splits from the letters before them.
+ENDINGS = b".,;:!?*#$%&|"
+
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
@@ -38,6 +42,11 @@ LAYOUT = {
 }
 
 
+def _only_letters(word: str) -> bool:
+    """Letters whose normal form and lower case do not depend on their neighbours (a capital sigma's and a dotted I's do)."""
+    return word.isalpha() and (word.isascii() or is_normalized("NFC", word) and not {"\u03a3", "\u0130"} & set(word))
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ids as little-endian 32-bit integers.
@@ -55,14 +64,35 @@ def encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def plain(word: str) -> bytes:
+        """Ids of a word of letters alone, without the normaliser and splitter, which find nothing to do there."""
+        spelled = word.lower().encode().decode("latin-1").translate(letters)
+        return np.array([token.id for token in tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+
+    # A byte-level vocabulary spells each byte as a character of its own.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = dict(zip([*shown, *(b for b in range(256) if b not in shown)], [*shown, *range(256, 324)]))
+    samples = "été", "straße", "zqxjk", "слово"
     by_word = whole("a b\nc  D") == whole("a") + whole("b") + whole("c") + whole("d")
+    by_letters = by_word and all(whole(w.upper() + "!?") == plain(w.upper()) + whole("!?") for w in samples)
     marks = [t.content.encode()[:2] for t in tokenizer.get_added_tokens_decoder().values()]
     memo: dict[bytes, bytes] = {}
 
     def learn(words: set[bytes]) -> None:
         if len(memo) + len(words) > MEMO_WORDS:
             memo.clear()
-        todo = list(words)
+        todo = []
+        for word in words:
+            stem = word.rstrip(ENDINGS)
+            text, ending = stem.decode(), word[len(stem):]
+            if by_letters and _only_letters(text):
+                if stem not in memo:
+                    memo[stem] = plain(text)
+                if ending and ending not in memo:
+                    memo[ending] = whole(ending.decode())
+                memo[word] = memo[stem] + memo[ending] if ending else memo[stem]
+            else:
+                todo.append(word)
         found = tokenizer.encode_batch_fast([w.decode() for w in todo], add_special_tokens=False)
         memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(todo, found))
 
