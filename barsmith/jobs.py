@@ -64,8 +64,7 @@ def dominant_contract(spark, data_dir):
 
 def day_volume_breakdown(spark, data_dir, day=DEFAULT_DAY):
     """Volume of every raw symbol on one trade date."""
-    totals = roll.daily_symbol_volume(_bars(spark, data_dir))
-    return totals.filter(F.col("trade_date") == F.lit(day).cast("date"))
+    return roll.daily_symbol_volume(_bars(spark, data_dir).filter(F.col("trade_date") == F.lit(day).cast("date")))
 
 
 def continuous_bars(spark, data_dir):
@@ -85,8 +84,8 @@ def product_continuous_bars(spark, data_dir):
 
 def day_slice(spark, data_dir, day=DEFAULT_DAY):
     """Raw and continuous bars of one trade date."""
-    b = _bars(spark, data_dir)
-    return bars_ops.day_slice(b, roll.continuous_bars(b), day)
+    b = _bars(spark, data_dir).filter(F.col("trade_date") == F.lit(day).cast("date"))
+    return bars_ops.day_slice(b, roll.continuous_bars(b), day)  # a date's winner depends on that date alone
 
 
 def roll_calendar(spark, data_dir):

@@ -64,7 +64,7 @@ def symbology_anomalies(symbology: DataFrame) -> DataFrame:
     reason = (F.when(sym.isNull(), F.lit("null_symbol"))
               .when(F.col("instrument_id").isNull(), F.lit("null_instrument"))
               .when(F.col("date").isNull() | parse_iso_date(F.col("date")).isNull(), F.lit("bad_date"))
-              .when(sym != F.upper(F.trim(sym)), F.lit("symbol_not_canonical")))
+              .when(sym != F.upper(F.regexp_replace(sym, r"^\s+|\s+\z", "")), F.lit("symbol_not_canonical")))
     return (symbology.select("raw_symbol", "instrument_id", "date", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 

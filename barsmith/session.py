@@ -9,6 +9,8 @@ gets a fresh temporary folder; a cluster session without it is an error.
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, also where it is not installed."""
+    context = spark.sparkContext
+    if getattr(context, "_barsmith_shipped", False):
+        return
+    root = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="barsmith-package-"), "barsmith.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(root.rglob("*.py")):
+            z.write(source, source.relative_to(root.parent))
+    context.addPyFile(archive)
+    context._barsmith_shipped = True
+
+
+def open_storage(path: str):
+    """The Arrow file system of a path or URI, and the path within it, for tasks that write files of their own."""
+    from pyarrow import fs
+
+    if path.startswith("file:/"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed shuffle partitions.
 SCALE_SETTINGS = {

@@ -1,21 +1,20 @@
 """Zstandard-compressed CSV deliveries: scanning, conversion to plain CSV and batch runs.
 
-Spark decodes ``.zst`` input natively, so a scan is an ordinary CSV read and a
-conversion is a read followed by a CSV write, with no intermediate file.  A
-batch converts files in groups, one Spark job per group and a few groups at a
-time; a damaged file is isolated by splitting its group and
-reported without stopping the others.
+Spark decodes ``.zst`` input natively, so a scan is an ordinary CSV read.  A
+conversion copies the decompressed bytes instead, file by file in parallel tasks,
+and checks each line on the way, so nothing is parsed and written anew.
 """
 
 import os
 import re
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.session import checkpoint_root, open_storage, ship_package
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("input", T.StringType()),
     T.StructField("output", T.StringType()),
@@ -79,17 +78,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def profile_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per CSV file under ``path`` (compressed or not): data row count, column count and names.
-
-    Rows are counted per file from the scan's ``_metadata.file_path``; the
-    column names come from the header the scan read.
-    """
-    df = read_zst_csv(spark, path)
-    names = F.array(*[F.lit(c) for c in df.columns])
-    return (df.select(F.col("_metadata.file_path").alias("path")).groupBy("path")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select("path", "row_count", F.size(names).cast("int").alias("column_count"),
-                    names.alias("column_names")))
+    """Per CSV file under ``path`` (compressed or not): data row count, column count and names from its own header."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", r"^\x{FEFF}|\r\z", "").alias("line"),
+                     F.monotonically_increasing_id().alias("place")).where("line != ''"))
+    return (lines.groupBy("path").agg((F.count("*") - 1).alias("row_count"), F.split(F.min_by("line", "place"), ",", -1).alias("column_names"))
+            .select("path", "row_count", F.size("column_names").cast("int").alias("column_count"), "column_names"))
 
 
 def default_csv_name(path: str) -> str:
@@ -98,14 +92,6 @@ def default_csv_name(path: str) -> str:
     return stem if stem.endswith(".csv") else stem + ".csv"
 
 
-def zst_to_csv(spark: SparkSession, input_path: str, output_path: str | None = None) -> str:
-    """Convert one compressed CSV file to a plain CSV folder, keeping every column as text."""
-    require_zst_file(spark, input_path)
-    out = output_path or default_csv_name(input_path)
-    read_zst_csv(spark, input_path).write.mode("overwrite").option("header", True).csv(out)
-    return out
-
-
 # Scheme and authority of a file URI (``file:``, ``hdfs://host:port``).
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -114,135 +100,105 @@ def _strip_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
-# Characters Spark writes as %XX in partition folder names.
-_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+_QUOTED = re.compile(rb'(^|,)"(?:[^"]|"")*+"')
+_UNCLOSED = re.compile(rb'(^|,)"')
 
 
-def partition_folder(column: str, value: str) -> str:
-    """Folder name Spark gives the partition ``column=value``."""
-    return column + "=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+def line_problem(line: bytes, most: int | None) -> tuple[int, str | None]:
+    """How many fields a CSV line has, and why it cannot stand in a file of at most ``most`` columns."""
+    if b'"' in line:
+        line = _QUOTED.sub(rb"\1", line)
+        if _UNCLOSED.search(line):
+            return 0, "a quoted field never closes"
+    fields = line.count(b",") + 1
+    return fields, f"{fields} fields under {most} columns" if most and fields > most else None
 
 
-def list_zst_files(spark: SparkSession, input_dir: str, recursive: bool = False) -> list[str]:
-    """``.zst`` files under ``input_dir`` as Spark names them, listed by Spark itself.
-
-    The listing runs in the JVM (in parallel on a cluster); only path strings
-    reach the driver.  Empty files and names starting with ``_`` or ``.`` are
-    not listed, as for any Spark scan.
-    """
-    p, fs = _fs_path(spark, input_dir)
-    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-        raise NotADirectoryError(input_dir)
-    paths = sorted(r.path for r in spark.read.format("binaryFile")
-                   .option("pathGlobFilter", "*.zst").option("recursiveFileLookup", True)
-                   .load(input_dir).select("path").collect())
-    base = _strip_scheme(input_dir)
-    if not recursive:
-        paths = [x for x in paths if "/" not in _strip_scheme(x)[len(base) + 1:]]
-    return paths
-
-
-def header_schema(spark: SparkSession, path: str) -> T.StructType:
-    """All-text schema named by the header line of one CSV file."""
-    first = spark.read.text(path).first()
-    names = (first.value if first else "").lstrip("\ufeff").rstrip("\r").split(",")
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
-def _csv_name_column(base: str) -> Column:
-    """Output name of each scanned file: its path below ``base`` with ``.zst`` replaced as usual."""
-    rel = F.substring(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, ""),
-                      len(base) + 2, 1 << 30)
-    stem = F.regexp_replace(rel, r"\.zst$", "")
-    return F.when(stem.endswith(".csv"), stem).otherwise(F.concat(stem, F.lit(".csv")))
-
-
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    """Set a SQL setting for the duration of one write, then restore it."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _convert_file(source: str, target: str) -> str | None:
+    """Decompress one file next to ``target`` and move it there if all its lines fit; otherwise the reason."""
+    (fs, source), (out, target) = open_storage(source), open_storage(target)
+    out.create_dir(os.path.dirname(target))
+    part = f"{target}.{uuid.uuid4().hex}.part"
+    problem = columns = None
+    number, rest = 0, b""
     try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-def _convert_group(spark: SparkSession, paths: list[str], base: str, output_dir: str,
-                   schema: T.StructType, whole_dir: str | None = None) -> list[tuple]:
-    """Convert a group of files in one Spark job; split the group when the job fails.
-
-    Each file's rows land in their own partition of ``output_dir`` (dynamic
-    partition overwrite, so a retry rewrites only its own files).  When the job
-    fails, each half is retried, so a damaged file ends up alone and is
-    reported with its error while the others convert.  With ``whole_dir`` the
-    first attempt scans that folder recursively (one listing instead of
-    resolving every path).
+        with fs.open_input_stream(source, compression="zstd") as read, out.open_output_stream(part, compression=None) as write:
+            while problem is None:
+                chunk = read.read(4 << 20)
+                write.write(chunk)
+                lines = (rest + chunk).split(b"\n")
+                rest = lines.pop() if chunk else b""
+                for line in lines:
+                    number += 1
+                    if line.strip():
+                        fields, problem = line_problem(line.removeprefix(b"\xef\xbb\xbf") if number == 1 else line, columns)
+                        columns = columns or fields
+                        if problem:
+                            problem = f"line {number}: {problem}"
+                            break
+                if not chunk:
+                    break
+        if problem is None and columns is None:
+            problem = "the file has no line with text"
+    except (OSError, ValueError) as error:  # a damaged or missing file is reported, and the others go on
+        problem = str(error)
+    if problem is None:
+        out.move(part, target)
+    elif out.get_file_info(part).is_file:
+        out.delete_file(part)
+    return problem
+
+
+def convert_files(files: DataFrame, root: str = "") -> DataFrame:
+    """Convert the compressed CSV files of ``input_path, output_path``; one report row each.
+
+    Paths may be relative to ``root``.  Each output is one plain CSV file with the
+    input's bytes unchanged: every field, blank, order and header stays.  A file
+    fails if it is damaged, has no line with text, has a quoted field that never
+    closes on its line, or has a line with more fields than its first.  It then
+    leaves no output, and the report gives the reason; the others are unaffected.
+    A Zstandard stream cannot be split, so a file is the work of one task.
     """
-    try:
-        reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-        if whole_dir is not None:
-            df = (reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.zst")
-                  .csv(whole_dir))
-        else:
-            df = reader.csv(paths)
-        # Concurrent writers per task let the partitioned write skip its sort by
-        # partition, so every file keeps its line order.
-        with _session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", "256"):
-            (df.withColumn("csv_file", _csv_name_column(base)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").option("header", True)
-             .partitionBy("csv_file").csv(output_dir))
-    except Exception as exc:  # the failing file is isolated below, not raised
-        if len(paths) == 1:
-            return [(paths[0], None, "failed", str(exc).splitlines()[0][:500])]
-        half = len(paths) // 2
-        return (_convert_group(spark, paths[:half], base, output_dir, schema)
-                + _convert_group(spark, paths[half:], base, output_dir, schema))
-    return [(p, os.path.join(output_dir, partition_folder(
-        "csv_file", default_csv_name(_strip_scheme(p)[len(base) + 1:]))), "success", None)
-            for p in paths]
-
-
-def batch_convert(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                  recursive: bool = False, files_per_job: int = 10_000,
-                  parallel: int = 4) -> DataFrame:
-    """Convert every ``.zst`` file under ``input_dir`` to plain CSV; one report row per file.
-
-    The output is one CSV folder partitioned by ``csv_file``, the input's path
-    below ``input_dir`` with ``.zst`` replaced by the usual naming rule, so
-    equal names in different folders never collide and every row keeps its
-    file.  Files are converted in groups of ``files_per_job``, one Spark job
-    per group, so thousands of day files do not mean thousands of jobs; the
-    files of one run are expected to share the header of the first file.  A
-    damaged file gets status ``failed`` and its error; the others are
-    unaffected.  No files gives an empty report.
+    import pyarrow as pa
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for source, target in zip(*(column.to_pylist() for column in batch.columns)):
+                problem = _convert_file(os.path.join(root, source), os.path.join(root, target))
+                rows.append((source, None if problem else target, "failed" if problem else "success", problem))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], REPORT_SCHEMA.names)
+
+    spark = files.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    spread = files.select("input_path", "output_path").repartition(
+        max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions"))), "input_path")
+    return spread.mapInArrow(run, REPORT_SCHEMA).checkpoint()
+
+
+def zst_to_csv(spark: SparkSession, input_path: str, output_path: str | None = None) -> str:
+    """Convert one compressed CSV file to a plain CSV file; a file that cannot be converted is an error."""
+    require_zst_file(spark, input_path)
+    out = output_path or default_csv_name(input_path)
+    report = convert_files(spark.createDataFrame([(input_path, out)], "input_path string, output_path string")).first()
+    if report.error:
+        raise ValueError(f"{input_path}: {report.error}")
+    return out
+
+
+def batch_convert(spark: SparkSession, input_dir: str, output_dir: str | None = None, recursive: bool = False) -> DataFrame:
+    """Convert every ``.zst`` file under ``input_dir``, whatever its name; one report row per file.
+
+    Outputs keep their folders below ``output_dir``, so equal names in different
+    folders do not collide.  No files gives an empty report.
     """
-    paths = list_zst_files(spark, input_dir, recursive)
-    if not paths:
-        return spark.createDataFrame([], REPORT_SCHEMA)
     output_dir = output_dir or input_dir.rstrip("/") + "-csv"
-    schema, unreadable = None, []
-    for p in paths:
-        try:
-            schema = header_schema(spark, p)
-            break
-        except Exception as exc:  # a damaged file cannot name the columns; report it
-            unreadable.append((p, None, "failed", str(exc).splitlines()[0][:500]))
-    paths = paths[len(unreadable):]
-    if schema is None:
-        return spark.createDataFrame(unreadable, REPORT_SCHEMA)
-    base = _strip_scheme(input_dir)
-    if recursive and not unreadable and len(paths) <= files_per_job:
-        rows = _convert_group(spark, paths, base, output_dir, schema, whole_dir=input_dir)
-        return spark.createDataFrame(rows, REPORT_SCHEMA)
-    groups = [paths[k:k + files_per_job] for k in range(0, len(paths), files_per_job)]
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = [r for part in pool.map(
-            lambda g: _convert_group(spark, g, base, output_dir, schema), groups) for r in part]
-    return spark.createDataFrame(unreadable + rows, REPORT_SCHEMA)
+    paths = [path for path, _ in list_files(spark, input_dir, recursive)]
+    base = len(_strip_scheme(input_dir)) + 1
+    names = [(p, os.path.join(output_dir, default_csv_name(_strip_scheme(p)[base:]))) for p in paths]
+    return convert_files(spark.createDataFrame(names, "input_path string, output_path string"))
 
 
 def batch_summary(report: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from barsmith.schemas import BAR_CSV_HEADER
 BOM = "﻿"
 
 # Fields of a bar line: name, Spark type and the pattern a non-empty value must match.
-_INT = r"^-?\d+$"
-_DEC = r"^-?\d+(\.\d+)?$"
+_INT = r"^-?\d+\z"
+_DEC = r"^-?\d+(\.\d+)?\z"
 BAR_FIELDS = [
     ("ts_event", "string", None),
     ("rtype", "int", _INT),
@@ -33,7 +33,7 @@ BAR_FIELDS = [
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return and, on line 1, a leading byte order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
@@ -112,7 +112,7 @@ def write_ingest(lines: DataFrame, bars_path: str, quarantine_path: str) -> Data
 def dataset_profile(lines: DataFrame) -> DataFrame:
     """Per file: data row count, column count and column names from its header line."""
     counts = lines.groupBy("path").agg(
-        F.count_if((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+        F.count_if((F.col("line_no") > 1) & (F.regexp_replace("line", r"\r\z", "") != ""))
         .alias("row_count"))
     headers = (lines.filter(F.col("line_no") == 1)
                .select("path", F.split(clean_line(F.col("line"), F.col("line_no")), ",", -1)
@@ -131,7 +131,7 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
     headers = (lines.filter(F.col("line_no") == 1)
                .select("path", clean_line(F.col("line"), F.col("line_no")).alias("_header")))
     body = (lines.filter(F.col("line_no") > 1)
-            .withColumn("_text", F.regexp_replace("line", "\r$", ""))
+            .withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
             .filter(F.col("_text") != ""))
     body = body.join(bounded_broadcast(headers, 1_000_000), on="path", how="left").filter(
         F.col("_header").isNull() | (F.col("_text") != F.col("_header")))

@@ -9,11 +9,12 @@ def export_csv(df: DataFrame, target: str | None, source: str | None = None) ->
 
     Skipped (returns False, nothing written) when no target is given or the
     target is the source.  Decimals are written plain, NULL as an empty field,
-    and text holding commas or quotes is quoted.
+    text holding commas or quotes is quoted, and spaces around text stay.
     """
     if not target or (source is not None and target.rstrip("/") == source.rstrip("/")):
         return False
-    df.write.mode("overwrite").option("header", True).csv(target)
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(target))
     return True
 
 

@@ -2,12 +2,11 @@
 
 The raw bar table is a Parquet dataset partitioned by ``source_file``, one
 partition per delivered file.  An append parses only the lines of files the
-table does not hold yet, and writes their rows with dynamic partition
-overwrite in a single job: the job commit publishes every new file's rows
-together or none of them, and a rerun after any stop rewrites exactly the same
-partitions.  A ledger of loaded files (with their kept, rejected and skipped
-counts) is appended after the commit, so files that yield no rows are skipped
-on later runs too.
+ledger does not name yet.  It writes their rejected lines, then their rows, both
+with dynamic partition overwrite, and at last their names and counts to the
+ledger.  A file counts as loaded only once the ledger names it, so a rerun after a
+stop at any point rewrites exactly the same partitions.  The first load enters
+its files too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,43 +31,43 @@ def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*[F.col(f.name).cast(f.dataType) for f in RAW_BARS.fields]))
 
 
-def loaded_files(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
-    """Every file already in the table or recorded in the ledger."""
-    parts = []
-    if _exists(spark, table_path):
-        parts.append(read_bar_table(spark, table_path).select("source_file"))
-    if _exists(spark, ledger_path):
-        parts.append(spark.read.parquet(ledger_path).select("source_file"))
-    if not parts:
+def default_ledger(table_path: str) -> str:
+    return table_path.rstrip("/") + "_loaded_files"
+
+
+def loaded_files(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Every file that the ledger names."""
+    if not _exists(spark, ledger_path):
         return spark.createDataFrame([], "source_file string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return spark.read.parquet(ledger_path).select("source_file").distinct()
 
 
 def append_landed_bars(spark: SparkSession, table_path: str, lines: DataFrame,
                        ledger_path: str | None = None,
                        quarantine_path: str | None = None) -> DataFrame:
     """Append the kept rows of every new file in ``lines`` to the table; return per-file counts."""
-    ledger_path = ledger_path or table_path.rstrip("/") + "_loaded_files"
+    ledger_path = ledger_path or default_ledger(table_path)
     quarantine_path = quarantine_path or table_path.rstrip("/") + "_quarantine"
-    done = bounded_broadcast(loaded_files(spark, table_path, ledger_path), 10_000_000)
+    done = bounded_broadcast(loaded_files(spark, ledger_path), 1_000_000)
     fresh = lines.join(done, lines["path"] == done["source_file"], "left_anti")
     parsed = csv_text.parse_bar_lines(fresh).checkpoint()
 
-    rows = csv_text.kept_bars(parsed).drop("line_no").select(*TABLE_COLUMNS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(table_path))
     (csv_text.quarantined_lines(parsed).withColumn("source_file", F.col("path"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(quarantine_path))
+    rows = csv_text.kept_bars(parsed).drop("line_no").select(*TABLE_COLUMNS)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(table_path))
     counts = csv_text.ingest_counts(parsed).withColumnRenamed("path", "source_file")
     counts.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
     return counts
 
 
-def initial_load(bars: DataFrame, table_path: str) -> None:
-    """Write existing raw bars into the table layout, one partition per source file."""
+def initial_load(bars: DataFrame, table_path: str, ledger_path: str | None = None) -> None:
+    """Write existing raw bars into the table layout, one partition per source file, and enter the files in the ledger."""
     (bars.select(*TABLE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(table_path))
+    none = F.lit(0).cast("long")
+    (bars.groupBy("source_file").agg(F.count("*").alias("kept"))
+     .select("source_file", "kept", none.alias("rejected"), none.alias("skipped"), F.current_timestamp().alias("loaded_at"))
+     .write.mode("append").parquet(ledger_path or default_ledger(table_path)))

@@ -74,6 +74,29 @@ def test_batch_convert_isolates_damaged_files(spark, scratch):
     assert compressed.batch_convert(spark, empty).count() == 0
 
 
+def test_conversion_copies_every_file_unchanged(spark, scratch):
+    comp = zstandard.ZstdCompressor()
+    # Made-up files: other headers, spaces, carriage returns, a byte order mark, no rows, odd names.
+    texts = {"a.csv": b"a,b\n 1 ,2\r\n3\n\n", "J/a.csv": b"b,a\n2,1", "h.csv": b"\xef\xbb\xbfonly,header\n", "_x": b'q\n"a,""b"\n'}
+    bad = {"more.csv": (b"3,4\n3,4,5,6\n", "line 2: 4 fields under 2 columns"), "none": (b"\n \n", "no line with text"),
+           "open.csv": (b'a,b\n1,"2\n', "line 2: a quoted field never closes")}
+    src, out = os.path.join(scratch, "all"), os.path.join(scratch, "all-out")
+    for name, data in [*texts.items(), *((n, d) for n, (d, _) in bad.items())]:
+        _write(os.path.join(src, name + ".zst"), comp.compress(data))
+    _write(os.path.join(src, "zero.csv.zst"), b"")
+    rows = {r.input.split("/all/")[1]: r for r in compressed.batch_convert(spark, src, out, recursive=True).collect()}
+    assert len(rows) == len(texts) + len(bad) + 1 and rows["zero.csv.zst"].status == "failed"
+    for name, data in texts.items():
+        row = rows[name + ".zst"]
+        with open(row.output, "rb") as fh:
+            assert row.status == "success" and row.error is None and fh.read() == data
+    for name, (_, reason) in bad.items():
+        row = rows[name + ".zst"]
+        assert row.status == "failed" and row.output is None and reason in row.error
+    left = [f for _, _, found in os.walk(out) for f in found]
+    assert len([f for f in left if not f.endswith(".crc")]) == len(texts)
+
+
 def test_conversion_rejects_bad_paths(spark, scratch):
     with pytest.raises(FileNotFoundError):
         compressed.zst_to_csv(spark, os.path.join(scratch, "missing.csv.zst"))
@@ -93,19 +116,19 @@ def test_csv_text_parsing(spark):
         ("f", 4, header), ("f", 5, good.replace("NQH4", '"NQH4"')),
         ("f", 6, good.replace("100.5", "1,234.50")), ("f", 7, good.replace("100.5", "nan")),
         ("f", 8, good.rsplit(",", 1)[0]), ("f", 9, good.replace(",12,", ",-3,")),
-        ("f", 10, "2024-01-02T09:31:00Z,33,1,7,,,,,,"),
+        ("f", 10, "2024-01-02T09:31:00Z,33,1,7,,,,,,"), ("f", 11, good + "\r\r"), ("f", 12, good.replace(",33,", ",33\n,")),
     ], "path string, line_no long, line string")
     parsed = csv_text.parse_bar_lines(lines)
     kept = {r.line_no: r for r in csv_text.kept_bars(parsed).collect()}
-    assert sorted(kept) == [2, 5, 9, 10]
+    assert sorted(kept) == [2, 5, 9, 10, 11] and kept[11].symbol == "NQH4\r"
     assert str(kept[2].open) == "100.13" and kept[5].symbol == "NQH4" and kept[9].volume == -3
     assert kept[10].open is None and kept[10].symbol is None
     rejected = {r.line_no: r.reason for r in csv_text.quarantined_lines(parsed).collect()}
-    assert rejected == {6: "field_count", 7: "bad_close", 8: "field_count"}
+    assert rejected == {6: "field_count", 7: "bad_close", 8: "field_count", 12: "bad_rtype"}
     counts = csv_text.ingest_counts(parsed).first()
-    assert (counts.kept, counts.rejected, counts.skipped) == (4, 3, 3)
+    assert (counts.kept, counts.rejected, counts.skipped) == (5, 4, 3)
     prof = csv_text.dataset_profile(lines).first()
-    assert prof.row_count == 8 and prof.column_count == 10 and prof.column_names[0] == "ts_event"
+    assert prof.row_count == 10 and prof.column_count == 10 and prof.column_names[0] == "ts_event"
     prev = [r.line_no for r in csv_text.preview(lines).orderBy("line_no").collect()]
     assert prev == [2, 5, 6, 7, 8]
 
@@ -114,7 +137,7 @@ def test_csv_export_round_trip_and_skip(spark, scratch):
     rows = [("2024-01-02T09:30:00Z", 33, 1, 7, None, None, None, None, None, 'A,"B"', "f")]
     from decimal import Decimal
     rows.append(("2024-01-02T09:31:00Z", 33, 1, 7, Decimal("-0.50"), Decimal("1.00"),
-                 Decimal("0.00"), Decimal("12345678.25"), 4, "NQH4", "f"))
+                 Decimal("0.00"), Decimal("12345678.25"), 4, " NQH4 ", "f"))
     df = spark.createDataFrame(rows, RAW_BARS)
     target = os.path.join(scratch, "csv")
     assert export.export_csv(df, None) is False

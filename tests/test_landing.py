@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from bars import bar, raw_df
 from barsmith.sources import landing
 from barsmith.streaming.ingest import LINE_SCHEMA
@@ -34,3 +35,22 @@ def test_append_is_once_per_file(spark, scratch):
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
     per_file = dict((r.source_file, r["count"]) for r in second.groupBy("source_file").count().collect())
     assert per_file == {"landing/J/old.csv.zst": 1, "landing/J/new.csv.zst": 2}
+
+
+@pytest.mark.parametrize("stop", ["quarantined_lines", "kept_bars", "ingest_counts"])
+def test_append_after_a_stop_loses_nothing(spark, scratch, monkeypatch, stop):
+    lines = spark.createDataFrame([  # made-up delivered lines, one of them unusable
+        ("landing/J/new.csv.zst", 1, HEADER), ("landing/J/new.csv.zst", 2, "garbage"),
+        ("landing/J/new.csv.zst", 3, "2024-01-03T09:30:00Z,33,1,7,1,2,1,2,9,NQH4")], LINE_SCHEMA)
+    table = os.path.join(scratch, stop)
+
+    def broken(parsed):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(landing.csv_text, stop, broken)
+        with pytest.raises(RuntimeError):
+            landing.append_landed_bars(spark, table, lines)
+    assert landing.append_landed_bars(spark, table, lines).count() == 1
+    assert landing.append_landed_bars(spark, table, lines).count() == 0
+    assert landing.read_bar_table(spark, table).count() == 1
+    assert spark.read.parquet(table + "_quarantine").count() == 1
