@@ -5,16 +5,12 @@ Operators that need Python for a text go through ``map_batches`` or
 holds one batch at a time.
 """
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-import barsmith
+from barsmith.session import ship_package
 
 #: Text bytes handled at once; a single longer text is a batch of its own.
 BATCH_BYTES = 16 << 20
@@ -33,20 +29,6 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this package, also where it is not installed."""
-    context = spark.sparkContext
-    if getattr(context, "_barsmith_shipped", False):
-        return
-    root = Path(barsmith.__file__).parent
-    archive = os.path.join(tempfile.mkdtemp(prefix="barsmith-package-"), "barsmith.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for source in sorted(root.rglob("*.py")):
-            z.write(source, source.relative_to(root.parent))
-    context.addPyFile(archive)
-    context._barsmith_shipped = True
-
-
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` with this package at hand in the workers."""

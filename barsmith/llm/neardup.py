@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from barsmith.llm.batches import map_rows, ship_package, utf8
+from barsmith.llm.batches import map_rows, utf8
 from barsmith.llm.components import connected_components
-from barsmith.session import checkpoint_root
+from barsmith.session import checkpoint_root, ship_package
 
 RING = 1 << 20
 BANDS = 32

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches, slices, utf8
 from barsmith.operators.joins import bounded_broadcast
+from barsmith.session import open_storage
 
 #: Uncompressed bytes from which a frame is closed; a longer record has a frame of its own.
 FRAME_BYTES = 1 << 20
@@ -38,15 +39,6 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def _open(path: str):
-    """The file system of a path or URI, and the path within it."""
-    from pyarrow import fs
-
-    if path.startswith("file:/"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record; with ``refers_to``, a revisit that leaves the payload out."""
     head = [
@@ -148,7 +140,7 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
         bundle = None
         for batch in chain.from_iterable(slices(b, "html") for b in batches):
             if bundle is None:
-                fs, folder = _open(path)
+                fs, folder = open_storage(path)
                 fs.create_dir(folder)
                 name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.zst"
                 file = fs.open_output_stream(f"{folder}/{name}", compression=None)
@@ -176,7 +168,7 @@ def _frames(path: str, rows: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
     """The uncompressed frames at (bundle, start, compressed size) of bundles below ``path``."""
     import zstandard
 
-    fs, folder = _open(path)
+    fs, folder = open_storage(path)
     for bundle, start, size in rows:
         with fs.open_input_file(f"{folder}/{bundle}") as file:
             file.seek(start)
@@ -193,7 +185,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     bundles = spark.read.parquet(f"{path}/index").select("bundle").distinct()
 
     def tables(batches):
-        fs, folder = _open(path)
+        fs, folder = open_storage(path)
         for batch in batches:
             rows = []
             for bundle in batch.column("bundle").to_pylist():
@@ -243,7 +235,7 @@ def _frame_at(path: str, bundle: str, start: int) -> bytes:
     """The uncompressed frame that begins at ``start``."""
     import zstandard
 
-    fs, folder = _open(path)
+    fs, folder = open_storage(path)
     with fs.open_input_file(f"{folder}/{bundle}") as file:
         file.seek(start)
         with zstandard.ZstdDecompressor().stream_reader(file, closefd=False) as frame:
