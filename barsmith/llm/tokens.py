@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches, slices, utf8
 
-#: Distinct words remembered by one Python worker (about 150 bytes each).
-MEMO_WORDS = 1_000_000
+#: Distinct words remembered by one Python worker (about 200 bytes each).
+MEMO_WORDS = 700_000
 
 #: Signs that a tokenizer splits from the letters before them.
 ENDINGS = b".,;:!?*#$%&|"
