@@ -374,8 +374,11 @@ def delivery_audit(spark, data_dir):
 
 
 def raw_bar_ingest(spark, data_dir):
-    """Typed raw bar rows parsed from delivered CSV text."""
-    return csv_text.raw_bar_ingest(read_table(spark, data_dir, "csv_lines"))
+    """Delivered CSV text loaded into a new raw bar table, with a quarantine table and counts per file beside it."""
+    path = work_dir(spark, "raw_bar_ingest")
+    counts = csv_text.write_ingest(read_table(spark, data_dir, "csv_lines"), f"{path}/bars", f"{path}/quarantine")
+    counts.write.parquet(f"{path}/file_counts")
+    return spark.read.parquet(f"{path}/bars")
 
 
 def dataset_profile(spark, data_dir):

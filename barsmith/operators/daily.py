@@ -1,10 +1,10 @@
 """Daily roll-ups of the continuous series and of all raw symbols.
 
 The daily market summary groups the indicator frame by (trade_date,
-raw_symbol, instrument_id).  The indicator windows are partitioned by symbol
-and trade date, so this aggregate needs no further shuffle.  First and last
-bar are taken with ``min_by``/``max_by`` on the series position ``_seq`` (a
-single bigint), which keeps the aggregate a hash aggregate.
+raw_symbol, instrument_id).  Only partial aggregates, about one row per day and
+task, are shuffled for it.  First and last bar are taken with
+``min_by``/``max_by`` on the series position ``_seq`` (a single bigint), which
+keeps the aggregate a hash aggregate.
 """
 
 from pyspark.sql import DataFrame

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import labels, prices
-from barsmith.operators.series import series_layout
+from barsmith.operators.series import BLOCK_ROWS, halo_layout, whole_layout
 from barsmith.schemas import INDICATOR_COLUMNS
 from barsmith.session import checkpoint_root
 
@@ -27,31 +27,25 @@ SERIES_ORDER = ["event_timestamp", "open_price", "high_price", "low_price", "clo
 LOOKBACK_ROWS = 50
 
 
-def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
-                    strategy: str = "chunked", materialize: bool = True,
-                    chunk: str = "day") -> DataFrame:
+def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",), strategy: str = "blocks",
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Continuous bars plus indicators and exact helper columns, one row per input row.
 
-    With ``materialize`` the input series is checkpointed first.  The chunked
-    layout reads its input twice (chunk sizes and rows); a continuous series is
-    small next to the raw bars it is cut from, so writing it once is cheaper
-    than scanning the raw bars again.  ``chunk`` is ``day`` (windows then share
-    their partitioning with the daily roll-up) or ``hour`` for series whose
-    single days are too large for one task.
+    The default strategy cuts each series into blocks of ``block_rows`` and
+    checkpoints the input first, as it is read twice (to count and to number
+    rows); a continuous series is small next to the raw bars it is cut from.
+    ``whole`` orders each series in one task.  Both give the same values.
     """
-    rows = None
-    if materialize and strategy == "chunked":
+    order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
+    if strategy == "blocks":
         checkpoint_root(bars.sparkSession)
-        bars = bars.checkpoint(eager=True)
-        rows = bars.count()
-    chunk_col = "trade_date"
-    if chunk == "hour":
-        chunk_col = "_chunk"
-        bars = bars.withColumn(chunk_col, F.date_trunc("hour", F.col("event_timestamp")))
-    elif chunk != "day":
-        raise ValueError(f"unknown chunk {chunk!r}")
-    x, w = series_layout(bars, list(keys), [F.col(c).asc_nulls_first() for c in SERIES_ORDER],
-                         chunk_col, LOOKBACK_ROWS, strategy, input_rows=rows)
+        hours = F.datediff("trade_date", F.lit("1970-01-01").cast("date")) * 24 + F.col("hour_of_day")
+        x, w = halo_layout(bars.checkpoint().withColumn("_hours", hours), list(keys), order, "_hours",
+                           LOOKBACK_ROWS, block_rows)
+    elif strategy == "whole":
+        x, w = whole_layout(bars, list(keys), order)
+    else:
+        raise ValueError(f"unknown series strategy {strategy!r}")
     x = (x.withColumn("_close_c", prices.cents(F.col("close_price")))
           .withColumn("_high_c", prices.cents(F.col("high_price")))
           .withColumn("_low_c", prices.cents(F.col("low_price")))
@@ -101,13 +95,13 @@ def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
         .alias("momentum_classification"),
         labels.volatility_classification(F.col("_range_c"), F.col("_rs20"), F.col("_rn20"))
         .alias("volatility_classification"),
-    ).drop("_home", "_chunk")
+    ).drop("_home", "_block", "_hours")
 
 
 def technical_indicators(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),
-                         strategy: str = "chunked") -> DataFrame:
+                         strategy: str = "blocks", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The 12 continuous-bar columns plus the 14 published indicator columns."""
-    return indicator_frame(bars, keys, strategy).select(*INDICATOR_COLUMNS)
+    return indicator_frame(bars, keys, strategy, block_rows).select(*INDICATOR_COLUMNS)
 
 
 def sma(frame: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def roll_calendar(winners: DataFrame) -> DataFrame:
     """Per trade date, the sorted winning symbols and whether they changed from the previous date.
 
     The previous date is the latest earlier date that has a winner row.  The
-    dates are chunked by year with the previous year's last date copied in
+    dates are cut into blocks with the last date of the block before copied in
     (``halo_layout``), so the ordered comparison never runs in a single task.
     """
     per_day = (winners.groupBy("trade_date")

@@ -3,27 +3,17 @@
 Indicators are row-framed windows over a series (one symbol) ordered by time.
 A plain ``Window.partitionBy(symbol)`` puts a whole series in one task, and the
 flagship symbol can hold a large share of all bars.  ``halo_layout`` instead
-cuts each series into chunks (one per trade date) and copies, into each chunk,
-the last ``lookback`` rows that precede it.  Windows then run per (series,
-chunk) and only the chunk's own rows are kept, which gives exactly the values of
-the unchunked window as long as no frame or lag reaches back more than
-``lookback`` rows.
-
-Steps, all plain DataFrame operations:
-
-1. number the rows of each (series, chunk) in series order;
-2. from one row per chunk, take each chunk's starting position in its series
-   (a running sum of chunk sizes) and the starts of the next ``lookback``
-   chunks, a small table keyed by (series, chunk);
-3. join that table back (broadcast when it is checked to be small) to give
-   every row its position ``_seq`` in the series;
-4. explode each row into its own chunk plus every later chunk whose start is
-   at most ``lookback`` rows after it (``_home`` marks the original copy).
-
-Windows over the result are partitioned by (series, chunk) and ordered by the
-single ``_seq`` column.  The chunk column keeps its name: for halo copies it
-holds the chunk they were copied into, so downstream grouping by the chunk
-column reuses the window's partitioning; halo rows are dropped before use.
+cuts each series into blocks of equal row counts and copies, into each block,
+the last ``lookback`` rows of the block before.  Windows then run per (series,
+block) and only the block's own rows are kept, which gives exactly the values of
+the uncut window as long as no frame or lag reaches back more than ``lookback``
+rows.
+
+Rows get their position ``_seq`` in the series first.  They are numbered within
+stretches of time (``part_col``), in parallel, and a small table with one row per
+(series, stretch) adds the number of rows before the stretch.  The position
+alone then decides the block, so a busy day spans several tasks, and copies are
+``lookback`` rows in every ``block_rows``.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -31,6 +21,9 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.joins import bounded_broadcast
 
+#: Rows of a series that one window task orders and holds, beside the copies.
+BLOCK_ROWS = 50_000
+
 
 def whole_layout(df: DataFrame, keys: list[str], order_cols: list) -> tuple[DataFrame, WindowSpec]:
     """One window partition per series; ``_seq`` is the row's position in it."""
@@ -40,56 +33,36 @@ def whole_layout(df: DataFrame, keys: list[str], order_cols: list) -> tuple[Data
     return out, Window.partitionBy(*keys).orderBy("_seq")
 
 
-def halo_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str,
-                lookback: int, broadcast_rows: int = 2_000_000,
-                input_rows: int | None = None) -> tuple[DataFrame, WindowSpec]:
-    """Chunk each series by ``chunk_col`` and add ``lookback`` preceding rows to every chunk.
+def with_positions(df: DataFrame, keys: list[str], order_cols: list, part_col: str) -> DataFrame:
+    """Add ``_seq``, each row's position in its series from 0.
 
-    Returns the expanded rows (with ``_seq`` and ``_home``) and the window spec
-    to use over them.  NULL key or chunk values are ordinary values here.
-    The chunk table has at most one row per input row, so when the caller
-    knows ``input_rows`` and it is within ``broadcast_rows`` the table is
-    broadcast without a separate size check.
+    ``part_col`` must never fall along ``order_cols`` (NULL comes first).  NULL
+    key and part values are ordinary values here.
     """
-    in_chunk = Window.partitionBy(*keys, chunk_col)
-    rows = df.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*order_cols)).cast("bigint"))
-
-    # Chunk sizes come from a map-side combined count, not from the window above.
-    ct_names = {c: f"_ct_{i}" for i, c in enumerate([*keys, chunk_col])}
-    by_series = Window.partitionBy(*[ct_names[k] for k in keys]).orderBy(ct_names[chunk_col])
-    chunks = (df.groupBy(*[F.col(c).alias(a) for c, a in ct_names.items()])
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(F.sum("_n").over(
-                  by_series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")))
-    chunks = chunks.withColumn("_ahead", F.collect_list(
-        F.struct(F.col(ct_names[chunk_col]).alias("t"), F.col("_start").alias("s"))).over(
-        by_series.rowsBetween(1, lookback))).drop("_n")
-
-    if input_rows is not None and input_rows <= broadcast_rows:
-        small = F.broadcast(chunks)
-    else:
-        small = bounded_broadcast(chunks, broadcast_rows)
-    cond = [rows[c].eqNullSafe(small[a]) for c, a in ct_names.items()]
-    joined = rows.join(small, on=cond, how="inner").drop(*ct_names.values())
-    joined = joined.withColumn("_seq", F.col("_start") + F.col("_rn") - 1)
-
-    own = F.array(F.struct(F.col(chunk_col).alias("t"), F.lit(True).alias("h")))
-    near = F.filter(F.col("_ahead"), lambda a: a["s"] - F.col("_seq") <= lookback)
-    copies = F.transform(near, lambda a: F.struct(a["t"].alias("t"), F.lit(False).alias("h")))
-    chunk_type = df.schema[chunk_col].dataType
-    out = (joined.withColumn("_target", F.explode(F.concat(own, copies)))
-           .withColumn(chunk_col, F.col("_target.t").cast(chunk_type))
-           .withColumn("_home", F.col("_target.h"))
-           .drop("_target", "_ahead", "_start", "_rn"))
-    return out, Window.partitionBy(*keys, chunk_col).orderBy("_seq")
-
-
-def series_layout(df: DataFrame, keys: list[str], order_cols: list, chunk_col: str,
-                  lookback: int, strategy: str = "chunked",
-                  input_rows: int | None = None) -> tuple[DataFrame, WindowSpec]:
-    """Pick the chunked (default) or whole-series layout; both give identical windows."""
-    if strategy == "whole":
-        return whole_layout(df, keys, order_cols)
-    if strategy == "chunked":
-        return halo_layout(df, keys, order_cols, chunk_col, lookback, input_rows=input_rows)
-    raise ValueError(f"unknown series strategy {strategy!r}")
+    place = F.row_number().over(Window.partitionBy(*keys, part_col).orderBy(*order_cols)).cast("bigint")
+    names = {c: f"_part_{i}" for i, c in enumerate([*keys, part_col])}
+    earlier = (Window.partitionBy(*[names[k] for k in keys]).orderBy(names[part_col])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (df.groupBy(*[F.col(c).alias(a) for c, a in names.items()]).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint")).drop("_n"))
+    starts = bounded_broadcast(starts)
+    rows = df.withColumn("_place", place)
+    joined = rows.join(starts, [rows[c].eqNullSafe(starts[a]) for c, a in names.items()])
+    return joined.withColumn("_seq", F.col("_start") + F.col("_place") - 1).drop("_start", "_place", *names.values())
+
+
+def halo_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str,
+                lookback: int, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
+    """Cut each series into blocks and add the ``lookback`` preceding rows to every block.
+
+    Returns the rows with ``_seq``, ``_block`` and ``_home`` (false for copies),
+    and the window spec to use over them.
+    """
+    if block_rows < lookback:
+        raise ValueError(f"blocks of {block_rows} rows are shorter than the {lookback} rows to look back")
+    block = F.floor(F.col("_seq") / block_rows)
+    near_end = F.col("_seq") % block_rows >= block_rows - lookback
+    out = (with_positions(df, keys, order_cols, part_col)
+           .withColumn("_block", F.explode(F.when(near_end, F.array(block, block + 1)).otherwise(F.array(block))))
+           .withColumn("_home", F.col("_block") == block))
+    return out, Window.partitionBy(*keys, "_block").orderBy("_seq")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from barsmith.operators import bars as bars_ops
 from barsmith.operators import daily, indicators, quality, roll, signals
 from barsmith.plans import view_sql
-from barsmith.schemas import RAW_BARS_NO_SOURCE, RAW_SYMBOLOGY
+from barsmith.schemas import INDICATOR_COLUMNS, RAW_BARS_NO_SOURCE, RAW_SYMBOLOGY
 
 LAYERS = ["raw", "staging", "intermediate", "marts", "algorithms"]
 
@@ -107,22 +107,23 @@ def model_build_run(spark: SparkSession, bars_path: str, symbology_path: str, ro
     """Build every layer in dependency order and report what was published.
 
     Loads the raw tables, publishes the continuous series and contract
-    dimension (staging views) and indicators (intermediate view), rebuilds the
-    daily summary (marts) and trading signals (algorithms) tables, then runs
+    dimension (staging views) and indicators (intermediate view over a table of
+    their rows), rebuilds the daily summary (marts) and trading signals (algorithms) tables, then runs
     the data-quality report over the published datasets into
     ``root/quality_report``.  The indicator frame feeding both tables is
-    checkpointed once, so the two writes do not recompute the windows.
+    checkpointed once, so the writes do not recompute the windows.
     """
     ensure_namespaces(spark, root)
     raw_table_load(spark, bars_path, symbology_path, root)
     publish_view(spark, "staging.continuous_bars", view_sql.CONTINUOUS_BARS_VIEW.format(raw="raw"))
     publish_view(spark, "staging.contract_dimension",
                  view_sql.CONTRACT_DIMENSION_VIEW.format(raw="raw"))
-    publish_view(spark, "intermediate.technical_indicators",
-                 view_sql.TECHNICAL_INDICATORS_VIEW.format(staging="staging"))
 
     cont = roll.continuous_bars(bars_ops.normalize_bars(spark.table("raw.ohlcv_1m")))
     frame = indicators.indicator_frame(cont).checkpoint()
+    publish_table(frame.select(*INDICATOR_COLUMNS), "intermediate.technical_indicator_rows")
+    publish_view(spark, "intermediate.technical_indicators",
+                 view_sql.TECHNICAL_INDICATORS_VIEW.format(intermediate="intermediate"))
     publish_table(daily.daily_summary(frame), "marts.daily_summary")
     publish_table(signals.trading_signals(signals.signal_frame(frame), sort=False),
                   "algorithms.trading_signals")

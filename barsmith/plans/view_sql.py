@@ -2,8 +2,10 @@
 
 Persistent views are stored queries, so they are written in Spark SQL over
 the catalog tables of the layer below.  They state the same results as the
-DataFrame jobs (tests compare the two).  Placeholders ``{raw}`` and
-``{staging}`` are the namespaces the views read from.
+DataFrame jobs (tests compare the two).  Indicators need windows over whole
+series, which SQL alone would put into one task each, so their view reads a
+table that the build fills.  Placeholders such as ``{raw}`` are the namespaces
+the views read from.
 """
 
 CONTINUOUS_BARS_VIEW = """
@@ -45,52 +47,4 @@ FROM {raw}.symbology
 WHERE startswith(raw_symbol, 'NQ')
 """
 
-_SERIES = ("PARTITION BY raw_symbol ORDER BY event_timestamp, open_price, high_price, low_price, "
-           "close_price, volume, instrument_id")
-
-
-def _frame(n: int) -> str:
-    return f"{_SERIES} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
-
-
-TECHNICAL_INDICATORS_VIEW = f"""
-WITH c AS (
-  SELECT *, CAST(close_price * 100 AS BIGINT) AS cc, CAST(high_price * 100 AS BIGINT) AS hc,
-         CAST(low_price * 100 AS BIGINT) AS lc, high_price - low_price AS price_range,
-         CAST((high_price - low_price) * 100 AS BIGINT) AS rc
-  FROM {{staging}}.continuous_bars),
-w AS (
-  SELECT *,
-    sum(cc) OVER w10 AS s10, count(cc) OVER w10 AS n10,
-    sum(cc) OVER w20 AS s20, count(cc) OVER w20 AS n20,
-    sum(cc) OVER w50 AS s50, count(cc) OVER w50 AS n50,
-    close_price - lag(close_price, 1) OVER w AS price_change_1m,
-    close_price - lag(close_price, 5) OVER w AS price_change_5m,
-    close_price - lag(close_price, 15) OVER w AS price_change_15m,
-    sum(rc) OVER w20 AS rs20, count(rc) OVER w20 AS rn20,
-    sum(volume) OVER w10 AS vs10, count(volume) OVER w10 AS vn10
-  FROM c
-  WINDOW w AS ({_SERIES}), w10 AS ({_frame(10)}), w20 AS ({_frame(20)}), w50 AS ({_frame(50)}))
-SELECT event_timestamp, record_type, publisher_id, instrument_id, open_price, high_price, low_price,
-  close_price, volume, raw_symbol, trade_date, hour_of_day,
-  CASE WHEN n10 > 0 THEN CAST(s10 AS DOUBLE) / CAST(n10 * 100 AS DOUBLE) END AS sma_10,
-  CASE WHEN n20 > 0 THEN CAST(s20 AS DOUBLE) / CAST(n20 * 100 AS DOUBLE) END AS sma_20,
-  CASE WHEN n50 > 0 THEN CAST(s50 AS DOUBLE) / CAST(n50 * 100 AS DOUBLE) END AS sma_50,
-  price_change_1m, price_change_5m, price_change_15m, price_range,
-  CASE WHEN rn20 > 0 THEN CAST(rs20 AS DOUBLE) / CAST(rn20 * 100 AS DOUBLE) END AS avg_range_20,
-  CASE WHEN vn10 > 0 THEN CAST(vs10 AS DOUBLE) / CAST(vn10 AS DOUBLE) END AS avg_volume_10,
-  CASE WHEN hc = lc THEN CAST(0.5 AS DOUBLE)
-       ELSE CAST(cc - lc AS DOUBLE) / CAST(hc - lc AS DOUBLE) END AS close_position,
-  CAST(hc + lc + cc AS DOUBLE) / CAST(300 AS DOUBLE) AS typical_price,
-  CASE WHEN cc * n20 > s20 THEN 'UPTREND' WHEN cc * n20 < s20 THEN 'DOWNTREND'
-       ELSE 'SIDEWAYS' END AS trend_direction,
-  CASE WHEN price_change_1m > 0 AND price_change_5m > 0 THEN 'STRONG_UP'
-       WHEN price_change_1m > 0 AND price_change_5m <= 0 THEN 'WEAK_UP'
-       WHEN price_change_1m < 0 AND price_change_5m < 0 THEN 'STRONG_DOWN'
-       WHEN price_change_1m < 0 AND price_change_5m >= 0 THEN 'WEAK_DOWN'
-       ELSE 'NEUTRAL' END AS momentum_classification,
-  CASE WHEN rc * rn20 * 2 > rs20 * 3 THEN 'HIGH_VOLATILITY'
-       WHEN rc * rn20 * 2 < rs20 THEN 'LOW_VOLATILITY'
-       ELSE 'NORMAL_VOLATILITY' END AS volatility_classification
-FROM w
-"""
+TECHNICAL_INDICATORS_VIEW = "SELECT * FROM {intermediate}.technical_indicator_rows"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import BAR_CSV_HEADER
+from barsmith.session import checkpoint_root
 
 BOM = "﻿"
 
@@ -100,12 +101,15 @@ def raw_bar_ingest(lines: DataFrame) -> DataFrame:
 def write_ingest(lines: DataFrame, bars_path: str, quarantine_path: str) -> DataFrame:
     """Parse ``lines`` once, write kept rows and quarantined lines, and return per-file counts.
 
-    The parsed lines are checkpointed (to the session's checkpoint directory)
-    so the two writes and the counts do not parse again.
+    Both folders must be new, so that a rerun cannot double rows; ``landing``
+    adds files to a table that exists.  The parsed lines are checkpointed (to
+    the session's checkpoint directory), so the two writes and the counts do not
+    parse again.
     """
+    checkpoint_root(lines.sparkSession)
     parsed = parse_bar_lines(lines).checkpoint()
-    kept_bars(parsed).write.mode("append").parquet(bars_path)
-    quarantined_lines(parsed).write.mode("append").parquet(quarantine_path)
+    kept_bars(parsed).write.parquet(bars_path)
+    quarantined_lines(parsed).write.parquet(quarantine_path)
     return ingest_counts(parsed)
 
 

@@ -10,14 +10,14 @@ micro-batch:
    winner depends only on that date's bars), with the last ``lookback`` rows
    of each symbol before ``d`` taken from the published series as history, so
    every 50-row frame and lag is filled exactly;
-4. writes the recomputed rows of each output into partitions keyed by date
-   and batch id (dynamic partition overwrite, so earlier batches' rows stay
-   in place), and finally a marker row per recomputed date naming that batch.
-
-A reader keeps, per date, only the rows of the batch its marker names
-(``current``), so a day whose rows a late bar removed never shows stale rows,
-and a batch stopped half way stays invisible (readers keep seeing the
-previous batch's rows) until its markers are written.
+4. writes the recomputed rows of each output into the date's slot that is not
+   in use, and finally a marker row per recomputed date naming slot and batch.
+
+A date has two slots, so however many batches revise it, storage stays within
+two copies.  A reader keeps, per date, only the rows of the slot and batch that
+its marker names (``current``), so a day whose rows a late bar removed never
+shows stale rows, and a batch stopped half way stays invisible (readers keep
+seeing the previous batch's rows) until its markers are written.
 Earlier dates are never rewritten.  The stream's checkpoint makes a restart
 resume at the first uncommitted batch.
 """
@@ -47,30 +47,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_dated(df: DataFrame, path: str, by_batch: bool = True) -> None:
-    """Write date partitions (and, for outputs, one sub-partition per batch) idempotently."""
-    parts = ["trade_date", "refresh_batch"] if by_batch else ["trade_date"]
+def _write_dated(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions of ``df``, which are dates and, if given, ``parts`` of them."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+     .partitionBy("trade_date", *parts).parquet(path))
 
 
-def current(spark: SparkSession, root: str, name: str, closed_only: bool = False) -> DataFrame | None:
+def current(spark: SparkSession, root: str, name: str, drained: bool = False) -> DataFrame | None:
     """Rows of output ``name`` as of the last completed batch, in its published column order.
 
-    A day is closed once bars of a later day have arrived.  With
-    ``closed_only`` the latest, still open day is left out; once the source is
-    drained, the default gives every day.
+    A day is closed once bars of a later day have arrived; the latest day is
+    still open and left out, unless the source is ``drained``.
     """
     path, marks = os.path.join(root, name), os.path.join(root, "markers")
     if not (_exists(spark, path) and _exists(spark, marks)):
         return None
     rows = spark.read.parquet(path)
-    latest = spark.read.parquet(marks).withColumn("refresh_batch", F.col("refresh_batch").cast("bigint"))
-    rows = rows.withColumn("refresh_batch", F.col("refresh_batch").cast("bigint"))
-    if closed_only:
+    latest = spark.read.parquet(marks)
+    if not drained:
         newest = latest.agg(F.max("trade_date")).first()[0]
         latest = latest.filter(F.col("trade_date") < F.lit(newest))
-    return rows.join(latest, on=["trade_date", "refresh_batch"], how="left_semi").select(*OUTPUT_COLUMNS[name])
+    return rows.join(latest, on=["trade_date", "slot", "refresh_batch"], how="left_semi").select(*OUTPUT_COLUMNS[name])
 
 
 class BarRefresh:
@@ -89,7 +86,7 @@ class BarRefresh:
         rows per symbol are a row-number filter, which Spark runs as a partial
         top-k before the shuffle.
         """
-        cont = current(self.spark, self.root, "continuous_bars")
+        cont = current(self.spark, self.root, "continuous_bars", drained=True)
         if cont is None:
             return None
         start = F.date_sub(F.lit(before).cast("date"), window_days)
@@ -107,10 +104,10 @@ class BarRefresh:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = timecols.trade_date(timecols.event_time(F.col("ts_event")))
+        marks = os.path.join(self.root, "markers")
         tagged = batch.select(*RAW_BARS.fieldNames()).withColumn("trade_date", day).withColumn(
             "refresh_batch", F.lit(batch_id).cast("bigint"))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trade_date", "refresh_batch").parquet(self.raw_path))
+        _write_dated(tagged, self.raw_path, "refresh_batch")
         first = tagged.agg(F.min("trade_date")).first()[0]
         if first is None:
             return
@@ -124,15 +121,20 @@ class BarRefresh:
                  .filter(F.col("trade_date") >= F.lit(first))
                  .persist(StorageLevel.MEMORY_AND_DISK))
 
-        stamp = F.lit(batch_id).cast("bigint").alias("refresh_batch")
-        _write_dated(fresh.select(*BAR_COLUMNS, stamp), os.path.join(self.root, "continuous_bars"))
-        _write_dated(daily.daily_summary(frame).select("*", stamp),
-                     os.path.join(self.root, "daily_summary"))
-        _write_dated(signals.trading_signals(signals.signal_frame(frame), sort=False)
-                     .select("*", stamp), os.path.join(self.root, "trading_signals"))
-        markers = (store.filter(F.col("trade_date").isNotNull()).select("trade_date").distinct()
-                   .select("trade_date", stamp))
-        _write_dated(markers, os.path.join(self.root, "markers"), by_batch=False)
+        markers = store.select("trade_date").distinct()
+        if _exists(self.spark, marks):
+            used = self.spark.read.parquet(marks).select("trade_date", F.col("slot").alias("used"))
+            markers = markers.join(used, "trade_date", "left")
+        else:
+            markers = markers.withColumn("used", F.lit(None).cast("int"))
+        markers = markers.select("trade_date", (1 - F.coalesce("used", F.lit(1))).alias("slot"),
+                                 F.lit(batch_id).cast("bigint").alias("refresh_batch")).checkpoint()
+        outputs = {"continuous_bars": fresh.select(*BAR_COLUMNS), "daily_summary": daily.daily_summary(frame),
+                   "trading_signals": signals.trading_signals(signals.signal_frame(frame), sort=False)}
+        for name, rows in outputs.items():
+            dated = rows.join(F.broadcast(markers), "trade_date")  # one row per date
+            _write_dated(dated, os.path.join(self.root, name), "slot")
+        _write_dated(markers, marks)
         frame.unpersist()
         fresh.unpersist()
 

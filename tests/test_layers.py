@@ -2,6 +2,7 @@
 
 import os
 
+from barsmith import jobs
 from barsmith.plans import layers
 
 
@@ -25,3 +26,9 @@ def test_build_publishes_five_datasets_and_reruns_identically(spark, sf_small, s
     assert kinds[("marts", "daily_summary")] == "table"
     report = spark.read.parquet(os.path.join(scratch, "wh", "quality_report"))
     assert report.count() == 17
+    for view, job in (("staging.continuous_bars", jobs.continuous_bars),
+                      ("staging.contract_dimension", jobs.contract_dimension),
+                      ("intermediate.technical_indicators", jobs.technical_indicators)):
+        got, want = spark.table(view), job(spark, sf_small)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), view

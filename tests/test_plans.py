@@ -21,10 +21,10 @@ def test_no_python_evaluation(spark, sf_small, name):
 
 def test_series_shuffles_and_pruned_scan(spark, sf_small):
     text = plan(jobs.daily_summary(spark, sf_small))
-    # Rows move twice (chunk positions, then halo copies); the third exchange
-    # carries only the partially aggregated chunk sizes.  The daily aggregate
-    # reuses the window's partitioning: no exchange above the windows.
-    assert len(re.findall(r"Exchange hashpartitioning\(raw_symbol", text)) == 3
-    assert "Exchange" not in text[:text.index("Window [")]
+    # Rows move twice: to be numbered, and into their blocks.  Above the windows
+    # only partial daily aggregates move.
+    assert len(re.findall(r"Exchange hashpartitioning\(raw_symbol", text)) == 2
+    above = text[:text.index("Window [")]
+    assert above.count("Exchange") == 1 and "partial_max" in above[above.index("Exchange"):]
     scan = plan(jobs.continuous_bars(spark, sf_small))
     assert "ReadSchema: struct<ts_event:string,volume:bigint,symbol:string>" in scan or "BroadcastHashJoin" in scan

@@ -1,4 +1,4 @@
-"""The chunked series layout gives the same windows as one partition per series."""
+"""The series layout in blocks gives the same windows as one partition per series."""
 
 import datetime as dt
 import random
@@ -32,7 +32,7 @@ def _random_rows(seed=7):
 def test_halo_equals_whole_on_sparse_and_dense_series(spark):
     rows = _random_rows()
     bars = bars_ops.normalize_bars(raw_df(spark, rows))
-    a = indicators.technical_indicators(bars, strategy="chunked")
+    a = indicators.technical_indicators(bars, block_rows=64)
     b = indicators.technical_indicators(bars, strategy="whole")
     assert a.count() == len(rows)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -41,12 +41,19 @@ def test_halo_equals_whole_on_sparse_and_dense_series(spark):
 def test_positions_are_exact(spark):
     df = spark.createDataFrame([(k, day, i) for k in ("a", "b") for day in range(6)
                                 for i in range(day % 3 + 1)], "k string, day int, i int")
-    x, _ = halo_layout(df, ["k"], [F.col("day"), F.col("i")], "day", lookback=2)
+    x, _ = halo_layout(df, ["k"], [F.col("day"), F.col("i")], "day", lookback=2, block_rows=5)
     y, _ = whole_layout(df, ["k"], [F.col("day"), F.col("i")])
     home = x.filter("_home").select("k", "day", "i", "_seq")
     assert sorted(home.collect()) == sorted(y.select("k", "day", "i", "_seq").collect())
-    halo = x.filter(~F.col("_home")).groupBy("k", "day").count().collect()
-    assert all(r["count"] <= 2 for r in halo)
+    halo = x.filter(~F.col("_home")).groupBy("k", "_block").count().collect()
+    assert {r["count"] for r in halo} == {2}
+
+
+def test_busy_day_spans_blocks_with_few_copies(spark):
+    rows = spark.range(200_000).selectExpr("'NQH4' k", "1 day", "id")
+    x, _ = halo_layout(rows, ["k"], [F.col("id")], "day", lookback=50)
+    assert x.select("_block").distinct().count() >= 4
+    assert x.count() < 1.05 * 200_000
 
 
 def test_result_independent_of_row_order_and_partitions(spark):
@@ -60,21 +67,13 @@ def test_result_independent_of_row_order_and_partitions(spark):
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
 
 
-def test_hourly_chunks_equal_whole_series(spark):
-    rows = _random_rows(21)
-    bars = bars_ops.normalize_bars(raw_df(spark, rows))
-    a = indicators.indicator_frame(bars, chunk="hour").select(*indicators.INDICATOR_COLUMNS)
-    b = indicators.technical_indicators(bars, strategy="whole")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_null_series_keys_are_their_own_series(spark):
     rows = _random_rows(5)
     # Made-up rows: a share of the bars lose their instrument id.
     rows = [r[:3] + ((None,) if i % 7 == 0 else (r[3],)) + r[4:] for i, r in enumerate(rows)]
     bars = bars_ops.normalize_bars(raw_df(spark, rows))
     keys = ("raw_symbol", "instrument_id")
-    a = indicators.technical_indicators(bars, keys=keys, strategy="chunked")
+    a = indicators.technical_indicators(bars, keys=keys, block_rows=64)
     b = indicators.technical_indicators(bars, keys=keys, strategy="whole")
     assert a.count() == len(rows)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

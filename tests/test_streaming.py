@@ -61,7 +61,7 @@ def test_refresh_matches_batch_after_restart(spark, scratch):
     all_rows = [r for name in names for r in files[name]]
     want = _expected(spark, all_rows)
     for name, df in want.items():
-        got = refresh.current(spark, out, name)
+        got = refresh.current(spark, out, name, drained=True)
         assert got.count() == df.count() > 0, name
         assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0, name
 
@@ -74,7 +74,7 @@ def test_refresh_batch_replay_is_idempotent(spark, scratch):
         job.process(raw_df(spark, files[name]), i)
     job.process(raw_df(spark, files[names[-1]]), len(names) - 1)
     want = _expected(spark, [r for n in names for r in files[n]])["trading_signals"]
-    got = refresh.current(spark, job.root, "trading_signals")
+    got = refresh.current(spark, job.root, "trading_signals", drained=True)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
@@ -112,7 +112,9 @@ def test_closed_days_leave_out_the_newest_day(spark, scratch):
     job = refresh.BarRefresh(spark, os.path.join(scratch, "out"))
     for i, name in enumerate(sorted(files)):
         job.process(raw_df(spark, files[name]), i)
-    every = refresh.current(spark, job.root, "continuous_bars")
-    closed = refresh.current(spark, job.root, "continuous_bars", closed_only=True)
+    every = refresh.current(spark, job.root, "continuous_bars", drained=True)
+    closed = refresh.current(spark, job.root, "continuous_bars")
     newest = every.agg(F.max("trade_date")).first()[0]
     assert closed.count() == every.filter(F.col("trade_date") < newest).count() > 0
+    stored = spark.read.parquet(os.path.join(job.root, "continuous_bars"))
+    assert stored.count() <= 2 * every.count()  # however many batches revised a day
