@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import timecols
 from barsmith.operators import bars as bars_ops
-from barsmith.operators import daily, indicators, quality, roll, signals, symbology
+from barsmith.operators import backtest, daily, history, indicators, quality, roll, signals, symbology
 from barsmith.plans import layers
 from barsmith.schemas import BAR_COLUMNS, RAW_BARS
 from barsmith.session import work_dir
@@ -275,6 +275,36 @@ def signal_hour_profile(spark, data_dir):
     return signals.signal_hour_profile(signals.trading_signals(_signal_frame(spark, data_dir), sort=False))
 
 
+# Backtests and research histories
+
+def signal_backtest(spark, data_dir):
+    """Every trade that the signal table leads to, with entry, exit and profit in points."""
+    return backtest.signal_backtest(_signal_frame(spark, data_dir))
+
+
+def crossover_length_sweep(spark, data_dir):
+    """Trading results of the moving-average crossover per symbol and pair of lengths."""
+    return backtest.crossover_length_sweep(_continuous(spark, data_dir))
+
+
+def back_adjusted_history(spark, data_dir):
+    """Leading contracts of each product as one price history without jumps at rolls."""
+    return history.back_adjusted_history(_bars(spark, data_dir))
+
+
+def curated_bar_history(spark, data_dir):
+    """One trusted bar per contract and minute; unusable bars go to a quarantine table with a reason."""
+    judged = history.judged_bars(read_table(spark, data_dir, "minute_bars"), _symbology(spark, data_dir))
+    judged.filter(F.col("reason").isNotNull()).write.parquet(work_dir(spark, "curated_bars") + "/quarantine")
+    return history.curated_bar_history(judged)
+
+
+def hot_series_day_split(spark, data_dir):
+    """Indicators over a feed that sent one day over and over: equal bars move as one, and days are cut anywhere."""
+    replayed = bars_ops.normalize_bars(read_table(spark, data_dir, "replayed_bars"))
+    return indicators.technical_indicators(roll.continuous_bars(replayed), strategy="copies")
+
+
 # Symbology
 
 def _symbology(spark, data_dir):

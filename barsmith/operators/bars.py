@@ -1,21 +1,16 @@
 """Typing and slicing of raw bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import prices, timecols
 from barsmith.schemas import BAR_COLUMNS, PRICE
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
-    """Type every raw bar, one output row per input row, with no roll.
-
-    ``event_timestamp`` is ``ts_event`` as UTC wall-clock time; ``trade_date``
-    and ``hour_of_day`` are its UTC date and hour.  Prices become
-    ``decimal(10,2)``; symbols are kept exactly as stored.
-    """
+def typed_columns() -> list[Column]:
+    """The typed bar columns, from the columns of a raw bar."""
     ts = timecols.event_time(F.col("ts_event"))
-    return raw.select(
+    return [
         ts.alias("event_timestamp"),
         F.col("rtype").cast("int").alias("record_type"),
         F.col("publisher_id").cast("int").alias("publisher_id"),
@@ -28,7 +23,17 @@ def normalize_bars(raw: DataFrame) -> DataFrame:
         F.col("symbol").alias("raw_symbol"),
         timecols.trade_date(ts).alias("trade_date"),
         timecols.hour_of_day(ts).alias("hour_of_day"),
-    )
+    ]
+
+
+def normalize_bars(raw: DataFrame) -> DataFrame:
+    """Type every raw bar, one output row per input row, with no roll.
+
+    ``event_timestamp`` is ``ts_event`` as UTC wall-clock time; ``trade_date``
+    and ``hour_of_day`` are its UTC date and hour.  Prices become
+    ``decimal(10,2)``; symbols are kept exactly as stored.
+    """
+    return raw.select(*typed_columns())
 
 
 def day_slice(bars: DataFrame, continuous: DataFrame, day) -> DataFrame:

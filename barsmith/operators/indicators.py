@@ -11,41 +11,55 @@ exact helper columns (cent sums and counts, ``_seq``) that labels, signals and
 the daily roll-up compare against, so nothing is compared as a rounded double.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions import labels, prices
-from barsmith.operators.series import BLOCK_ROWS, halo_layout, whole_layout
+from barsmith.operators.series import BLOCK_ROWS, counted_layout, halo_layout, whole_layout
 from barsmith.schemas import INDICATOR_COLUMNS
 from barsmith.session import checkpoint_root
 
-# Order of rows within a series: time, then prices, volume and instrument (NULLs first).
+# Order of rows within a series: time, then every other value of a bar (NULLs first).
 SERIES_ORDER = ["event_timestamp", "open_price", "high_price", "low_price", "close_price",
-                "volume", "instrument_id"]
+                "volume", "instrument_id", "record_type", "publisher_id"]
 
 # The longest frame spans 50 rows; lags reach 15 rows back.
 LOOKBACK_ROWS = 50
 
 
-def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",), strategy: str = "blocks",
-                    block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Continuous bars plus indicators and exact helper columns, one row per input row.
+def ordered_series(bars: DataFrame, keys: tuple[str, ...], strategy: str = "blocks",
+                   lookback: int = LOOKBACK_ROWS, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
+    """The bars in series order, and the window to use over them.
 
-    The default strategy cuts each series into blocks of ``block_rows`` and
-    checkpoints the input first, as it is read twice (to count and to number
-    rows); a continuous series is small next to the raw bars it is cut from.
-    ``whole`` orders each series in one task.  Both give the same values.
+    ``blocks`` cuts each series into blocks of ``block_rows`` and checkpoints the
+    input first, as it is read twice (to count and to number rows); a continuous
+    series is small next to the raw bars it is cut from.  ``copies`` does so with
+    equal bars counted as one, for feeds that repeat themselves; a single minute may
+    then span many tasks.  ``whole`` orders each series in one task.  All give the
+    same values for windows that reach back ``lookback`` rows at most.
     """
     order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
+    if strategy == "whole":
+        return whole_layout(bars, list(keys), order)
+    checkpoint_root(bars.sparkSession)
     if strategy == "blocks":
-        checkpoint_root(bars.sparkSession)
         hours = F.datediff("trade_date", F.lit("1970-01-01").cast("date")) * 24 + F.col("hour_of_day")
         x, w = halo_layout(bars.checkpoint().withColumn("_hours", hours), list(keys), order, "_hours",
-                           LOOKBACK_ROWS, block_rows)
-    elif strategy == "whole":
-        x, w = whole_layout(bars, list(keys), order)
-    else:
-        raise ValueError(f"unknown series strategy {strategy!r}")
+                           lookback, block_rows)
+        return x.drop("_hours"), w
+    if strategy == "copies":
+        counted = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+        return counted_layout(counted, list(keys), order, "event_timestamp", "_copies", lookback, block_rows)
+    raise ValueError(f"unknown series strategy {strategy!r}")
+
+
+def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",), strategy: str = "blocks",
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Continuous bars plus indicators and exact helper columns, one row per input row.
+
+    ``ordered_series`` describes the strategies; all give the same values.
+    """
+    x, w = ordered_series(bars, keys, strategy, LOOKBACK_ROWS, block_rows)
     x = (x.withColumn("_close_c", prices.cents(F.col("close_price")))
           .withColumn("_high_c", prices.cents(F.col("high_price")))
           .withColumn("_low_c", prices.cents(F.col("low_price")))
@@ -95,7 +109,7 @@ def indicator_frame(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",), st
         .alias("momentum_classification"),
         labels.volatility_classification(F.col("_range_c"), F.col("_rs20"), F.col("_rn20"))
         .alias("volatility_classification"),
-    ).drop("_home", "_block", "_hours")
+    ).drop("_home", "_block")
 
 
 def technical_indicators(bars: DataFrame, keys: tuple[str, ...] = ("raw_symbol",),

@@ -33,22 +33,26 @@ def whole_layout(df: DataFrame, keys: list[str], order_cols: list) -> tuple[Data
     return out, Window.partitionBy(*keys).orderBy("_seq")
 
 
-def with_positions(df: DataFrame, keys: list[str], order_cols: list, part_col: str) -> DataFrame:
+def with_positions(df: DataFrame, keys: list[str], order_cols: list, part_col: str,
+                   copies: str | None = None) -> DataFrame:
     """Add ``_seq``, each row's position in its series from 0.
 
     ``part_col`` must never fall along ``order_cols`` (NULL comes first).  NULL
-    key and part values are ordinary values here.
+    key and part values are ordinary values here.  Where a row stands for as many
+    equal rows as its column ``copies`` says, ``_seq`` is the position of the first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys, part_col).orderBy(*order_cols)).cast("bigint")
+    weight = F.col(copies) if copies else F.lit(1)
+    stretch = Window.partitionBy(*keys, part_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    place = (F.sum(weight).over(stretch) - weight).cast("bigint")
     names = {c: f"_part_{i}" for i, c in enumerate([*keys, part_col])}
     earlier = (Window.partitionBy(*[names[k] for k in keys]).orderBy(names[part_col])
                .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (df.groupBy(*[F.col(c).alias(a) for c, a in names.items()]).agg(F.count(F.lit(1)).alias("_n"))
+    starts = (df.groupBy(*[F.col(c).alias(a) for c, a in names.items()]).agg(F.sum(weight).alias("_n"))
               .withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint")).drop("_n"))
     starts = bounded_broadcast(starts)
     rows = df.withColumn("_place", place)
     joined = rows.join(starts, [rows[c].eqNullSafe(starts[a]) for c, a in names.items()])
-    return joined.withColumn("_seq", F.col("_start") + F.col("_place") - 1).drop("_start", "_place", *names.values())
+    return joined.withColumn("_seq", F.col("_start") + F.col("_place")).drop("_start", "_place", *names.values())
 
 
 def halo_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str,
@@ -66,3 +70,24 @@ def halo_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str,
            .withColumn("_block", F.explode(F.when(near_end, F.array(block, block + 1)).otherwise(F.array(block))))
            .withColumn("_home", F.col("_block") == block))
     return out, Window.partitionBy(*keys, "_block").orderBy("_seq")
+
+
+def counted_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str, copies: str,
+                   lookback: int, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
+    """``halo_layout`` for rows that each stand for ``copies`` equal rows, which it writes out again.
+
+    Only the counted rows are numbered and moved.  Each goes to all blocks that
+    its copies reach and is written out there, so a row with any number of copies
+    spans many tasks.  Blocks may be shorter than ``lookback``.
+    """
+    block, last = F.col("_block"), F.col("_seq") + F.col(copies) - 1
+    reached = F.sequence(F.floor(F.col("_seq") / block_rows), F.floor((last + lookback) / block_rows))
+    places = F.sequence(F.greatest(F.col("_seq"), block * block_rows - lookback),
+                        F.least(last, (block + 1) * block_rows - 1))
+    out = (with_positions(df, keys, order_cols, part_col, copies)
+           .withColumn("_block", F.explode(reached))
+           .repartition(*keys, "_block")
+           .withColumn("_seq", F.explode(places))
+           .withColumn("_home", F.col("_seq") >= block * block_rows)
+           .drop(copies))
+    return out, Window.partitionBy(*keys, "_block").orderBy("_seq")

@@ -58,14 +58,18 @@ def symbol_reuse(symbology: DataFrame) -> DataFrame:
             .filter(F.col("instrument_count") >= 2))
 
 
+def anomaly_reason() -> Column:
+    """The first problem of a symbology row, or NULL."""
+    sym = F.col("raw_symbol")
+    return (F.when(sym.isNull(), F.lit("null_symbol"))
+            .when(F.col("instrument_id").isNull(), F.lit("null_instrument"))
+            .when(F.col("date").isNull() | parse_iso_date(F.col("date")).isNull(), F.lit("bad_date"))
+            .when(sym != F.upper(F.regexp_replace(sym, r"^\s+|\s+\z", "")), F.lit("symbol_not_canonical")))
+
+
 def symbology_anomalies(symbology: DataFrame) -> DataFrame:
     """Symbology rows with a problem and the first reason that applies."""
-    sym = F.col("raw_symbol")
-    reason = (F.when(sym.isNull(), F.lit("null_symbol"))
-              .when(F.col("instrument_id").isNull(), F.lit("null_instrument"))
-              .when(F.col("date").isNull() | parse_iso_date(F.col("date")).isNull(), F.lit("bad_date"))
-              .when(sym != F.upper(F.regexp_replace(sym, r"^\s+|\s+\z", "")), F.lit("symbol_not_canonical")))
-    return (symbology.select("raw_symbol", "instrument_id", "date", reason.alias("reason"))
+    return (symbology.select("raw_symbol", "instrument_id", "date", anomaly_reason().alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["minute_bars", "symbology", "deliveries", "landed_files", "csv_lines"]
+TABLES = ["minute_bars", "symbology", "deliveries", "landed_files", "csv_lines", "replayed_bars"]
 
 
 def duck_rows(data_dir: str, sql: str):

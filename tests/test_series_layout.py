@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bars import bar, raw_df
@@ -77,3 +78,14 @@ def test_null_series_keys_are_their_own_series(spark):
     b = indicators.technical_indicators(bars, keys=keys, strategy="whole")
     assert a.count() == len(rows)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [7, 64])
+def test_counted_copies_equal_whole(spark, block_rows):
+    rows = _random_rows(13)
+    rows += rows[40:43] * 300  # a few bars sent over and over, far beyond one block
+    bars = bars_ops.normalize_bars(raw_df(spark, rows))
+    a = indicators.technical_indicators(bars, strategy="copies", block_rows=block_rows)
+    b = indicators.technical_indicators(bars, strategy="whole")
+    assert a.count() == len(rows)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
