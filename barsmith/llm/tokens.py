@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
@@ -60,14 +61,15 @@ def encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenize = tokenizer.model.tokenize
 
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def plain(word: str) -> bytes:
         """Ids of a word of letters alone, without the normaliser and splitter, which find nothing to do there."""
-        spelled = word.lower().encode().decode("latin-1").translate(letters)
-        return np.array([token.id for token in tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        ids = [token.id for token in tokenize(word.lower().encode().decode("latin-1").translate(letters))]
+        return pack(f"<{len(ids)}I", *ids)
 
     # A byte-level vocabulary spells each byte as a character of its own.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -76,38 +78,30 @@ def encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     by_word = whole("a b\nc  D") == whole("a") + whole("b") + whole("c") + whole("d")
     by_letters = by_word and all(whole(w.upper() + "!?") == plain(w.upper()) + whole("!?") for w in samples)
     marks = [t.content.encode()[:2] for t in tokenizer.get_added_tokens_decoder().values()]
-    memo: dict[bytes, bytes] = {}
 
-    def learn(words: set[bytes]) -> None:
-        if len(memo) + len(words) > MEMO_WORDS:
-            memo.clear()
-        todo = []
-        for word in words:
+    class Memo(dict):
+        """Ids by word; a word that is asked for the first time is encoded."""
+
+        def __missing__(self, word: bytes) -> bytes:
+            if len(self) >= MEMO_WORDS:
+                self.clear()
             stem = word.rstrip(ENDINGS)
-            text, ending = stem.decode(), word[len(stem):]
-            if by_letters and _only_letters(text):
-                if stem not in memo:
-                    memo[stem] = plain(text)
-                if ending and ending not in memo:
-                    memo[ending] = whole(ending.decode())
-                memo[word] = memo[stem] + memo[ending] if ending else memo[stem]
+            text = stem.decode()
+            if not by_letters or not _only_letters(text):
+                ids = whole(word.decode())
+            elif len(stem) < len(word):
+                ids = self[stem] + self[word[len(stem):]]
             else:
-                todo.append(word)
-        found = tokenizer.encode_batch_fast([w.decode() for w in todo], add_special_tokens=False)
-        memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(todo, found))
+                ids = plain(text)
+            self[word] = ids
+            return ids
+
+    ids_of = Memo().__getitem__
 
     def encode(text: bytes) -> bytes:
         if not by_word or any(mark in text for mark in marks):
             return whole(text.decode())
-        words = text.lower().split()
-        try:
-            return b"".join(map(memo.__getitem__, words))
-        except KeyError:
-            learn(set(words).difference(memo))
-            missing = set(words).difference(memo)  # emptied just now
-            if missing:
-                learn(missing)
-            return b"".join(map(memo.__getitem__, words))
+        return b"".join(map(ids_of, text.lower().split()))
 
     return encode
 
