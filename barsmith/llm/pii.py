@@ -37,10 +37,11 @@ DIGITS = re.compile(r"[0-9]++")
 ADDRESS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"://([^\s/?#@:]{1,256}:[^\s/?#@]{1,256})@")
+LOGIN = re.compile(r"://([^\s/?#@:]++:[^\s/?#@]++)@")
 ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]?[:=#]?[ ]?([0-9][0-9-]{5,32}[0-9])(?![0-9A-Za-z])", re.I)
 IBAN = re.compile(r"[ ]?[:=]?[ ]?([A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30})(?![0-9A-Za-z])")
-SECRET = re.compile(r"[ ]?[:=][ ]?[\"']?([^\s\"']{8,512})")
+ASSIGNED = re.compile(r"[ ]?[:=][ ]?[\"']?")
+SECRET = re.compile(r"[^\s\"']{8,}+")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 #: Words that introduce a value, by the parser that reads on behind them.
@@ -89,6 +90,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by kind in the order of KINDS and then by start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     resume = dict.fromkeys(KINDS, 0)  # where a kind's next candidate may start
+    read = 0  # end of the last value read as a secret; words inside it do not read it again
 
     def add(kind: str, start: int, end: int, valid: bool = True) -> None:
         if valid and start >= resume[kind]:
@@ -131,8 +133,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if (match := IBAN.match(text, after)) and iban_valid(match[1]):
                 add("account", *match.span(1))
         elif name == "secret":
-            if (match := SECRET.match(text, after)) and any(c.isdigit() for c in match[1]):
-                add("secret", *match.span(1))
+            if (lead := ASSIGNED.match(text, after)) and lead.end() >= read and (match := SECRET.match(text, lead.end())):
+                read = match.end()
+                if any(c.isdigit() for c in match[0]):
+                    add("secret", *match.span())
         elif text[start:after].isupper() and (match := ACCESS_KEY.match(text, after)):
             add("secret", start, match.end())
     return [(kind, *span) for kind in KINDS for span in found[kind]]
