@@ -44,6 +44,13 @@ ASSIGNED = re.compile(r"[ ]?[:=][ ]?[\"']?")
 SECRET = re.compile(r"[^\s\"']{8,}+")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
+#: Letters and digits of an IBAN, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 #: Words that introduce a value, by the parser that reads on behind them.
 CUES = {
     "account": ("account", "acct", "konto", "cuenta", "compte"),
@@ -81,6 +88,20 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN ends that a row of groups begins with, or 0.
+
+    Words of capitals or digits may follow it.  Of the groups that end with a
+    fitting checksum, the one at the country's length ends it, or else the last.
+    """
+    ends = {}
+    for match in re.finditer(r" |\Z", text):
+        plain = match.start() - text.count(" ", 0, match.start())
+        if plain >= 15 and iban_valid(text[:match.start()]):
+            ends[plain] = match.start()
+    return ends.get(IBAN_LENGTHS.get(text[:2])) or max(ends.values(), default=0)
+
+
 def _byte(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) <= 3 and int(part or 0) <= 255
@@ -130,8 +151,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if match := ACCOUNT.match(text, after):
                 add("account", *match.span(1))
         elif name == "iban":
-            if (match := IBAN.match(text, after)) and iban_valid(match[1]):
-                add("account", *match.span(1))
+            if (match := IBAN.match(text, after)) and (end := iban_end(match[1])):
+                add("account", match.start(1), match.start(1) + end)
         elif name == "secret":
             if (lead := ASSIGNED.match(text, after)) and lead.end() >= read and (match := SECRET.match(text, lead.end())):
                 read = match.end()
