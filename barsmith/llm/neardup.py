@@ -40,7 +40,7 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     A text of fewer than ``size`` words is one shingle; a text without words has none.
     """
     words = text.lower().split()
-    if len(words) <= size:
+    if len(words) < size:
         return np.array([xxh3_64_intdigest(b" ".join(words), len(words))] if words else [], np.uint64)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     last = len(words) - size + 1
