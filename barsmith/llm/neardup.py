@@ -178,6 +178,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that another of their component stands for, with all their columns."""
-    dropped = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those that another of their component stands for, with all their columns.
+
+    One row of each component stays, that with the smallest doc_id, also where
+    rows repeat a doc_id or have none.  Documents without words stay, once for
+    each doc_id.
+    """
+    checkpoint_root(docs.sparkSession)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        dropped = near_duplicates(docs, size, percent).where("not kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+    # Ids do not tell these rows apart; numbers do, once they are stored.
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), size, percent)
+    wordless = F.when(F.col("n_shingles") == 0, F.col("id"))
+    kept = (found.select(F.col("doc_id").alias("row"), "n_shingles", "component_id")
+            .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+            .groupBy(wordless.alias("wordless"), F.when(wordless.isNull(), F.col("component_id")).alias("component"))
+            .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
