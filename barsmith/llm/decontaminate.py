@@ -193,6 +193,7 @@ def mark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.expr("cast(array() as array<long>)").alias("items"))
     schema = StructType(marked.schema.fields)
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+    counted = False  # a search counts the words on the way
 
     def parts(batches: Iterator[pa.RecordBatch], column) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
         for batch in batches:
@@ -228,7 +229,10 @@ def mark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     [part.column("doc"), pa.array(lengths, pa.int64()), pa.array(spans, span),
                      pa.array(items, pa.list_(pa.int64()))], ["doc", "n_words", "stretches", "items"])
 
-        marked = map_batches(marked, find, schema)
+        marked, counted = map_batches(marked, find, schema), True
+    if not counted:
+        found = F.regexp_count(F.col("doc.text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+        marked = marked.withColumn("n_words", F.coalesce(found, F.lit(0)).cast("long"))
     return marked.withColumn("n_hit", F.expr("aggregate(stretches, 0L, (n, s) -> n + s.end - s.begin)"))
 
 
