@@ -15,11 +15,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.batches import map_batches, slices, utf8
-from barsmith.llm.tokens import crc, encoder, id_lists
+from barsmith.llm.tokens import LAYOUT, crc, encoder, id_lists
+
+
+NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+SCHEMA = ", ".join(f"{name} long" for name in NAMES) + ", ids array<int>"
 
 
 def binary_lengths(total: int, longest: int) -> list[int]:
@@ -28,21 +32,18 @@ def binary_lengths(total: int, longest: int) -> list[int]:
     return [longest] * whole + [1 << k for k in reversed(range(longest.bit_length())) if rest >> k & 1]
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096, with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096) -> DataFrame:
     """One row per piece of ``doc_id, text``; every token lies in exactly one piece.
 
     Columns: doc_id, start (the document's ids before the piece), length,
     ids_crc32, doc_tokens, sequence_id, offset (always 0: a sequence holds one
-    piece) and, unless ``with_ids`` is false, ids.  ``length`` names the
-    bucket; write with ``partitionBy("length")`` to store buckets apart.  A null
-    text is empty and gives one piece with only ``end_id``.  Sequence ids are
+    piece) and ids.  ``length`` names the bucket; ``write_sequences`` stores
+    buckets apart.  A null text is empty and gives one piece with only ``end_id``.  Sequence ids are
     unique, and ascend with gaps between tasks.
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError(f"longest must be a power of two: {longest}")
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = encoder(tokenizer_path), TaskContext.get().partitionId() << 40
         for batch in chain.from_iterable(slices(b, "text") for b in batches):
@@ -53,11 +54,19 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096,
                 for length in binary_lengths(total, longest):
                     piece = ids[4 * start:4 * (start + length)]
                     rows.append((doc, start, length, crc(piece), total, number, 0))
-                    if with_ids:
-                        pieces.append(piece)
+                    pieces.append(piece)
                     start, number = start + length, number + 1
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays(columns + [id_lists(pieces)] * with_ids, names + ["ids"] * with_ids)
+            yield pa.RecordBatch.from_arrays([*columns, id_lists(pieces)], [*NAMES, "ids"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, SCHEMA)
+
+
+def write_sequences(sequences: DataFrame, path: str) -> None:
+    """Write packed sequences with their ids to ``path``, one folder for each length."""
+    sequences.write.options(**LAYOUT).partitionBy("length").parquet(path)
+
 
-    schema = ", ".join(f"{n} long" for n in names) + ", ids array<int>" * with_ids
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, schema)
+def read_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """The written sequences, as ``pack`` returns them; a filter on ``length`` reads that bucket only."""
+    return spark.read.schema(SCHEMA).parquet(path).select(*NAMES, "ids")

@@ -32,8 +32,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all documents into power-of-two training sequences of at most 4096 tokens."""
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file(), end_id=2, with_ids=False)
+    """Write all documents as power-of-two training sequences of at most 4096 tokens, in buckets, and read them back."""
+    path = work_dir(spark, "sequences")
+    packing.write_sequences(packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file(), end_id=2), path)
+    return tokens.checksums(packing.read_sequences(spark, path).drop("ids_crc32")).select(packing.NAMES)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

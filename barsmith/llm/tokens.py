@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barsmith.llm.batches import map_batches, slices, utf8
 
@@ -158,7 +159,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers."""
+    """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers; other columns stay."""
+    others = tokens.drop("ids")
+    names = others.columns
+
     def run(batches):
         for batch in batches:
             ids = batch.column("ids")
@@ -166,7 +170,5 @@ def checksums(tokens: DataFrame) -> DataFrame:
             ends = np.asarray(ids.offsets)
             sums = [crc(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
-    return map_batches(tokens.select("doc_id", "start", "n_tokens", "ids"), run,
-                       "doc_id long, start long, n_tokens long, ids_crc32 long")
+                [*(batch.column(c) for c in names), pa.array(sums, pa.int64())], [*names, "ids_crc32"])
+    return map_batches(tokens, run, StructType([*others.schema, StructField("ids_crc32", LongType())]))

@@ -48,10 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each stage's result is written before the next reads it."""
+    """Apply all stages to the ``documents`` table; each stage's result is written before the next reads it.
+
+    The sequences of the last stage are stored in buckets of equal length.
+    """
     path = work_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
-    for place, (_, stage) in enumerate(STAGES):
+    *stages, (_, pack) = STAGES
+    for place, (_, stage) in enumerate(stages):
         stage(spark, docs, data_dir).write.parquet(f"{path}/{place}")
         docs = spark.read.parquet(f"{path}/{place}")
-    return docs
+    packing.write_sequences(pack(spark, docs, data_dir), f"{path}/sequences")
+    return packing.read_sequences(spark, f"{path}/sequences")
