@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import classifier, decontaminate, neardup, packing, pii, quality_rules, shards, tokens, warc
+from barsmith.llm import bpe, classifier, decontaminate, neardup, packing, pii, quality_rules, shards, tokens, warc
 from barsmith.session import work_dir
 from barsmith.sources.tables import read_table
 
@@ -24,6 +24,15 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.checksums(tokens.read_tokens(spark, path))
 
 
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode the ids again and return checksums of both."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all documents in eight shards of near-equal bytes."""
     placed = shards.assign_shards(read_table(spark, data_dir, "documents"), 8)
