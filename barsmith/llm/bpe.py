@@ -27,7 +27,7 @@ from barsmith.llm.batches import map_batches, slices
 from barsmith.llm.tokens import id_lists
 
 #: Distinct words remembered by one Python worker, none longer than MEMO_CHARS.
-MEMO_WORDS, MEMO_CHARS = 500_000, 64
+MEMO_WORDS, MEMO_CHARS = 250_000, 64
 #: Characters whose words are handled at once; longer texts are cut between words.
 GROUP_CHARS = 1 << 20
 
@@ -68,25 +68,40 @@ def groups(numbered: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, str]
     yield held
 
 
+# Byte-level vocabularies spell each byte as a character of its own: printable ones as themselves.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = dict(zip(map(chr, [*SHOWN, *range(256, 324)]), [*SHOWN, *(b for b in range(256) if b not in SHOWN)]))
+
+
+def read_vocabulary(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def spelled_tokens(data: dict) -> list[bytes]:
+    """The bytes of each id; the last entry, an empty one, stands for ids that do not exist."""
+    spelled = {k: bytes(map(BYTE_OF.__getitem__, token)) for token, k in data["model"]["vocab"].items()}
+    spelled |= {t["id"]: t["content"].encode() for t in data["added_tokens"]}
+    return [spelled.get(k, b"") for k in range(max(spelled) + 2)]
+
+
+@lru_cache(maxsize=2)
+def library_splitter(path: str):
+    """The tokenizers library's own splitter, for texts with rare characters."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path).pre_tokenizer
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level tokenizer file."""
 
     def __init__(self, path: str):
         import regex
-        from tokenizers import Tokenizer
-
-        with open(path, encoding="utf-8") as file:
-            data = json.load(file)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = dict(zip(map(chr, [*shown, *range(256, 324)]), [*shown, *(b for b in range(256) if b not in shown)]))
-        ids = data["model"]["vocab"]
-        special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        size = max([*ids.values(), *special.values()]) + 1
-        self.bytes: list[bytes] = [b""] * (size + 1)  # the last stands for ids that do not exist
-        for token, k in ids.items():
-            self.bytes[k] = bytes(map(byte_of.__getitem__, token))
-        for token, k in special.items():
-            self.bytes[k] = token.encode()
+
+        data = read_vocabulary(path)
+        ids, special = data["model"]["vocab"], {t["content"]: t["id"] for t in data["added_tokens"]}
+        self.bytes = spelled_tokens(data)
+        size = len(self.bytes) - 1
         self.special = {token: np.array([k], "<u4").tobytes() for token, k in special.items()}
         self.special_split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
@@ -102,7 +117,7 @@ class Vocabulary:
         self.order = np.append(self.order, NEVER)
         self.merge = {(a, b): rank << 32 | c for rank, (a, b, c) in enumerate(pairs.tolist())}  # in order of rank
         self.byte_ids = [0] * 256
-        for char, byte in byte_of.items():
+        for char, byte in BYTE_OF.items():
             self.byte_ids[byte] = ids[char]
 
         # Tokens that merging can reach, and how long a token with given first four bytes can be.
@@ -115,7 +130,7 @@ class Vocabulary:
             self.reach[token[:4]] = max(self.reach.get(token[:4], 4), len(token))
 
         self.any_split = regex.compile(SPLIT)
-        self.library_split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.path = path
         self.memo = dict(self.special)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
@@ -218,7 +233,7 @@ class Vocabulary:
         if text.isascii():
             return ASCII_SPLIT.findall(text)
         if LATER_ASSIGNED.search(text):
-            return [text[a:b] for _, (a, b) in self.library_split(text)]
+            return [text[a:b] for _, (a, b) in library_splitter(self.path).pre_tokenize_str(text)]
         return self.any_split.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -267,7 +282,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     names = others.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = pa.array(vocabulary(tokenizer_path).bytes)
+        spelled = pa.array(spelled_tokens(read_vocabulary(tokenizer_path)))
         for batch in batches:
             ids = batch.column("ids").fill_null([])
             values = np.asarray(ids.values, np.int64)
