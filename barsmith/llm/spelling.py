@@ -24,7 +24,7 @@ from barsmith.session import checkpoint_root
 #: A run of letters, ASCII or U+00C0 to U+00FF, in UTF-8.
 RUN = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
 #: Distinct words that a task counts before it hands the counts on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 200_000
 #: Words that may share a chunk before their other halves are taken apart too.
 GROUP_WORDS = 1000
 
