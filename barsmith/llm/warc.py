@@ -30,6 +30,8 @@ from barsmith.session import open_storage
 
 #: Uncompressed bytes from which a frame is closed; a longer record has a frame of its own.
 FRAME_BYTES = 1 << 20
+#: Uncompressed bytes that a task reads back.
+TASK_BYTES = 128 << 20
 
 # The seekable format: a skippable frame of 8-byte entries, and a footer with count, descriptor and magic number.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -182,7 +184,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload_bytes and payload_digest; of a response, the last two are those of the
     payload read, of a revisit, those noted in its headers.
     """
-    bundles = spark.read.parquet(f"{path}/index").select("bundle").distinct()
+    index = spark.read.parquet(f"{path}/index")
+    bundles = index.select("bundle").distinct()
+    tasks = max(spark.sparkContext.defaultParallelism, (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)
 
     def tables(batches):
         fs, folder = open_storage(path)
@@ -210,7 +214,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), [long, text, text, long, text, long, text])],
                     ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"])
 
-    frames = map_batches(bundles, tables, "bundle string, start long, size long").repartition("bundle", "start")
+    frames = map_batches(bundles, tables, "bundle string, start long, size long").repartition(tasks, "bundle", "start")
     return map_batches(frames, records, "page_id long, url string, record_type string, refers_to long, payload string, "
                                         "payload_bytes long, payload_digest string")
 

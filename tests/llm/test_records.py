@@ -7,6 +7,7 @@ import json
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from barsmith.llm import chat, warc
 from barsmith.session import work_dir
@@ -16,6 +17,14 @@ PAGES = [(4, "http://a.example/1", "<p>é</p>"), (2, "http://a.example/2 x\n", "
          (7, "http://b.example", "WARC/1.1\r\n\r\nWARC-Type: x\r\n\r\n"), (5, "v", "<p>é</p>"), (6, "w", "z" * 3_000_000)]
 
 
+def test_several_tasks_read_archives_back(spark):
+    pages = spark.createDataFrame([(k, "u", str(k) * 1_200_000) for k in range(9)], "page_id long, url string, html string")
+    path = work_dir(spark, "archives")
+    warc.write_archives(pages.repartition(1), path)
+    places = warc.read_archives(spark, path).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in places) == list(range(9)) and len({r.task for r in places}) > 1
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(*p, 1) for p in PAGES], "page_id long, url string, html string, digest int").repartition(2)
     path = work_dir(spark, "archives")
