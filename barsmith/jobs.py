@@ -17,7 +17,7 @@ from barsmith.operators import backtest, daily, history, indicators, quality, ro
 from barsmith.plans import layers
 from barsmith.schemas import BAR_COLUMNS, RAW_BARS
 from barsmith.session import work_dir
-from barsmith.sources import csv_text, export, files
+from barsmith.sources import csv_text, export, files, inferred
 from barsmith.sources.tables import read_table, table_path
 
 # Trade date used by the single-day slices when no date is given.
@@ -411,6 +411,11 @@ def raw_bar_ingest(spark, data_dir):
     return spark.read.parquet(f"{path}/bars")
 
 
+def csv_inferred_scan(spark, data_dir):
+    """Records of every delivered CSV file, typed by the file's own values under its own header."""
+    return inferred.typed_records(read_table(spark, data_dir, "csv_lines"))
+
+
 def dataset_profile(spark, data_dir):
     """Row count, column count and column names of each delivered CSV file."""
     return csv_text.dataset_profile(read_table(spark, data_dir, "csv_lines"))

@@ -1,8 +1,7 @@
-"""Zstandard-compressed CSV deliveries: scanning, conversion to plain CSV and batch runs.
+"""Zstandard-compressed CSV deliveries: conversion to plain CSV and batch runs.
 
-Spark decodes ``.zst`` input natively, so a scan is an ordinary CSV read.  A
-conversion copies the decompressed bytes instead, file by file in parallel tasks,
-and checks each line on the way, so nothing is parsed and written anew.
+A conversion copies the decompressed bytes, file by file in parallel tasks, and
+checks each line on the way, so nothing is parsed and written anew.
 """
 
 import os
@@ -42,39 +41,17 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = False,
                suffix: str = ".zst") -> list[tuple[str, int]]:
     """Files under ``directory`` whose name ends in ``suffix``, as (path, length).
 
-    Lists through the Hadoop file system, so empty files and names starting
-    with ``_`` or ``.`` are included.  Only metadata reaches the driver.
+    One call lists the whole tree.  Empty files and names starting with ``_`` or
+    ``.`` are included.  Only metadata reaches the driver.
     """
-    p, fs = _fs_path(spark, directory)
-    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-        raise NotADirectoryError(directory)
-    found, it = [], fs.listFiles(p, recursive)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.endswith(suffix):
-            found.append((st.getPath().toString(), st.getLen()))
-    return sorted(found)
-
-
-def read_zst_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 mode: str = "PERMISSIVE") -> DataFrame:
-    """Read a compressed CSV file or folder with a header.
-
-    With no schema every column is text; pass the declared schema to type the
-    columns without inference.  Short lines get NULL fields; a damaged
-    compressed stream always fails the read.
-    """
-    reader = spark.read.option("header", True).option("mode", mode)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
+    from pyarrow import fs as storage
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read any header CSV and infer column types from the values (one extra pass)."""
-    return (spark.read.option("recursiveFileLookup", True)
-            .csv(path, header=True, inferSchema=True, escape='"'))
+    fs, folder = open_storage(directory)
+    if fs.get_file_info(folder).type != storage.FileType.Directory:
+        raise NotADirectoryError(directory)
+    scheme = directory[:len(directory.rstrip("/")) - len(folder.rstrip("/"))]
+    return sorted((scheme + f.path, f.size) for f in fs.get_file_info(storage.FileSelector(folder, recursive=recursive))
+                  if f.is_file and f.base_name.endswith(suffix))
 
 
 def profile_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -114,6 +91,16 @@ def line_problem(line: bytes, most: int | None) -> tuple[int, str | None]:
     return fields, f"{fields} fields under {most} columns" if most and fields > most else None
 
 
+def _first_problem(lines: list[bytes], before: int, columns: int) -> str | None:
+    """The first line that does not fit; only those with quotes or many commas are looked at closely."""
+    for k, line in enumerate(lines, before + 1):
+        if line.count(b",") >= columns or b'"' in line:
+            _, problem = line_problem(line.removeprefix(b"\xef\xbb\xbf") if k == 1 else line, columns)
+            if problem and line.strip():
+                return f"line {k}: {problem}"
+    return None
+
+
 def _convert_file(source: str, target: str) -> str | None:
     """Decompress one file next to ``target`` and move it there if all its lines fit; otherwise the reason."""
     (fs, source), (out, target) = open_storage(source), open_storage(target)
@@ -128,14 +115,15 @@ def _convert_file(source: str, target: str) -> str | None:
                 write.write(chunk)
                 lines = (rest + chunk).split(b"\n")
                 rest = lines.pop() if chunk else b""
-                for line in lines:
-                    number += 1
-                    if line.strip():
-                        fields, problem = line_problem(line.removeprefix(b"\xef\xbb\xbf") if number == 1 else line, columns)
-                        columns = columns or fields
-                        if problem:
-                            problem = f"line {number}: {problem}"
-                            break
+                if columns is None:  # up to the first line with text
+                    found = next((k for k, line in enumerate(lines) if line.strip()), None)
+                    if found is not None:
+                        first = lines[found].removeprefix(b"\xef\xbb\xbf") if number + found == 0 else lines[found]
+                        columns, problem = line_problem(first, None)
+                        problem = problem and f"line {number + found + 1}: {problem}"
+                if problem is None and columns:
+                    problem = _first_problem(lines, number, columns)
+                number += len(lines)
                 if not chunk:
                     break
         if problem is None and columns is None:
