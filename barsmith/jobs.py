@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import timecols
 from barsmith.operators import bars as bars_ops
-from barsmith.operators import backtest, daily, history, indicators, quality, roll, signals, symbology
+from barsmith.operators import (asof, backtest, daily, exponential, history, indicators, periods, quality, roll, signals, sketches,
+                                symbology)
 from barsmith.plans import layers
 from barsmith.schemas import BAR_COLUMNS, RAW_BARS
 from barsmith.session import work_dir
@@ -158,6 +159,11 @@ def bar_labels(spark, data_dir):
     return indicators.bar_labels(_frame(spark, data_dir))
 
 
+def exponential_indicators(spark, data_dir):
+    """Exponential moving averages and relative strength index of the continuous series."""
+    return exponential.exponential_indicators(_continuous(spark, data_dir))
+
+
 # Daily roll-ups
 
 def _rollup(spark, data_dir):
@@ -275,6 +281,11 @@ def signal_hour_profile(spark, data_dir):
     return signals.signal_hour_profile(signals.trading_signals(_signal_frame(spark, data_dir), sort=False))
 
 
+def confirmed_crossovers(spark, data_dir):
+    """Moving-average crossovers, and whether a breakout confirmed them within 15 bars."""
+    return signals.confirmed_crossovers(_signal_frame(spark, data_dir))
+
+
 # Backtests and research histories
 
 def signal_backtest(spark, data_dir):
@@ -305,6 +316,23 @@ def hot_series_day_split(spark, data_dir):
     return indicators.technical_indicators(roll.continuous_bars(replayed), strategy="copies")
 
 
+def spread_fair_value(spark, data_dir):
+    """Calendar spreads against the price difference of their two contracts."""
+    return asof.spread_fair_value(_bars(spark, data_dir))
+
+
+def trading_sessions(spark, data_dir):
+    """Sessions of the continuous series between pauses of more than an hour."""
+    return periods.trading_sessions(_continuous(spark, data_dir))
+
+
+def monthly_bar_quantiles(spark, data_dir):
+    """Monthly quantiles of bar volumes and ranges, from stored daily summaries."""
+    path = work_dir(spark, "bar_sketches")
+    sketches.daily_sketches(_bars(spark, data_dir)).write.parquet(path)
+    return sketches.monthly_quantiles(spark.read.parquet(path))
+
+
 # Symbology
 
 def _symbology(spark, data_dir):
@@ -326,6 +354,11 @@ def corrected_year_decode(spark, data_dir):
     return symbology.contract_dimension(_symbology(spark, data_dir), year_min_length=4)
 
 
+def contract_periods(spark, data_dir):
+    """Periods in which a symbol named an instrument, with gaps and what was traded."""
+    return periods.contract_periods(_symbology(spark, data_dir), _bars(spark, data_dir))
+
+
 def symbol_decode(spark, data_dir):
     """Every distinct raw symbol decoded."""
     return symbology.symbol_decode(_symbology(spark, data_dir))

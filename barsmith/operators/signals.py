@@ -6,11 +6,12 @@ are evaluated on every bar before any filter; invalid bars feed the windows
 of their neighbours and are removed only at the end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import labels, prices, timecols
 from barsmith.operators.bars import risk_ratio_col
+from barsmith.operators.series import BLOCK_ROWS
 from barsmith.schemas import SIGNAL_COLUMNS
 
 SIGNAL_NAMES = ["ma_crossover_signal", "breakout_signal", "mean_reversion_signal",
@@ -112,3 +113,30 @@ def signal_hour_profile(signals: DataFrame) -> DataFrame:
     return signals.groupBy("hour_of_day", "trading_session", "algorithm_signal").agg(
         F.count(F.lit(1)).alias("signal_count"),
         F.count_distinct("raw_symbol").alias("symbol_count"))
+
+
+def confirmed_crossovers(sig: DataFrame, within: int = 15, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each crossover with what the next ``within`` rows of its series make of it.
+
+    The first row that decides counts: another cross replaces it, and a breakout in its
+    direction confirms it.  Without either it has expired, or is open if the series ends
+    first.  Blocks also get the first rows of the block after them to look ahead.
+    """
+    cross, broke = F.col("ma_crossover_signal"), F.col("breakout_signal")
+    block = F.floor(F.col("_seq") / block_rows)
+    ahead = (F.col("_seq") % block_rows < within) & (block > 0)
+    rows = (sig.select("event_timestamp", "raw_symbol", "instrument_id", "close_price", cross, broke, "_seq")
+            .withColumn("_block", F.explode(F.when(ahead, F.array(block - 1, block)).otherwise(F.array(block)))))
+    following = Window.partitionBy("raw_symbol", "_block").orderBy("_seq").rowsBetween(1, within)
+    row = F.struct("_seq", cross.isNotNull().alias("replaces"), "event_timestamp", "close_price")
+    decides = {way: F.min(F.when(cross.isNotNull() | (broke == f"BREAKOUT_{way}"), row)).over(following) for way in ("UP", "DOWN")}
+    found = rows.select("*", F.when(cross == "MA_CROSS_UP", decides["UP"]).when(cross == "MA_CROSS_DOWN", decides["DOWN"]).alias("next"),
+                        F.count(F.lit(1)).over(following).alias("seen"))
+    outcome = (F.when(F.col("next.replaces"), "replaced").when(F.col("next").isNotNull(), "confirmed")
+               .when(F.col("seen") == within, "expired").otherwise("open"))
+    confirmed = F.col("outcome") == "confirmed"
+    return (found.where(cross.isNotNull() & (F.col("_block") == block)).withColumn("outcome", outcome).select(
+        "event_timestamp", "raw_symbol", "instrument_id", "close_price", "ma_crossover_signal", "outcome",
+        F.when(confirmed, F.col("next._seq") - F.col("_seq")).cast("int").alias("bars_waited"),
+        F.when(confirmed, F.col("next.event_timestamp")).alias("confirm_timestamp"),
+        F.when(confirmed, F.col("next.close_price")).alias("confirm_price")))
