@@ -11,7 +11,8 @@ Kinds, in the order in which spans are listed:
   valid Luhn sum) and ``phone`` (a plus sign and 8 to 15 digits);
 - ``login``: user name and password of a URL;
 - ``account``: an IBAN, or the number after a word such as "account";
-- ``secret``: an access key id, or the value after a word such as "password".
+- ``secret``: an access key id, or the value assigned to a name that ends in a word such
+  as "token".  It must hold a digit, but for one in quotes or behind an equals sign after "password".
 
 A span is the leftmost possible one of its kind, and spans of one kind do not
 overlap.  A candidate that fails its validation is dropped as a whole.
@@ -42,6 +43,8 @@ ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]?[:=#]?[ ]?([0-9][0-
 IBAN = re.compile(r"[ ]?[:=]?[ ]?([A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30})(?![0-9A-Za-z])")
 ASSIGNED = re.compile(r"[ ]?[:=][ ]?[\"']?")
 SECRET = re.compile(r"[^\s\"']{8,}+")
+LETTERS = re.compile(r"[A-Za-z!@#$%^&*_-]+[.,;)]*")
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4}")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 #: Letters and digits of an IBAN, by country.
@@ -55,7 +58,8 @@ IBAN_LENGTHS = {country: length for length, countries in {
 CUES = {
     "account": ("account", "acct", "konto", "cuenta", "compte"),
     "iban": ("iban",),
-    "secret": ("password", "passwd", "secret", "token", "api_key", "apikey"),
+    "password": ("password", "passwd"),
+    "secret": ("secret", "token", "api_key", "api-key", "apikey"),
     "key": ("akia", "asia"),
 }
 
@@ -145,19 +149,20 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif name == "scheme":
             if match := LOGIN.match(text, start):
                 add("login", *match.span(1))
+        elif name in ("secret", "password"):  # also at the end of a name, such as accessToken
+            if (lead := ASSIGNED.match(text, after)) and lead.end() >= read and (match := SECRET.match(text, lead.end())):
+                read = match.end()
+                plain = name == "password" and lead[0][-1] in "=\"'" and LETTERS.fullmatch(match[0])
+                if plain or any(c.isdigit() for c in match[0]):
+                    add("secret", *match.span())
         elif start and text[start - 1].isalnum():
-            continue  # a cue starts a word
+            continue  # other cues start a word
         elif name == "account":
-            if match := ACCOUNT.match(text, after):
+            if (match := ACCOUNT.match(text, after)) and not DATE.fullmatch(match[1]):
                 add("account", *match.span(1))
         elif name == "iban":
             if (match := IBAN.match(text, after)) and (end := iban_end(match[1])):
                 add("account", match.start(1), match.start(1) + end)
-        elif name == "secret":
-            if (lead := ASSIGNED.match(text, after)) and lead.end() >= read and (match := SECRET.match(text, lead.end())):
-                read = match.end()
-                if any(c.isdigit() for c in match[0]):
-                    add("secret", *match.span())
         elif text[start:after].isupper() and (match := ACCESS_KEY.match(text, after)):
             add("secret", start, match.end())
     return [(kind, *span) for kind in KINDS for span in found[kind]]
