@@ -6,17 +6,18 @@ may be is decided for each stratum (such as a language) on labelled documents:
 a cutoff is allowed if so few good documents exceed it that, by the exact
 binomial tail, the true share of good documents it rejects is below the limit.
 
-The limit and the allowed error are divided by the number of rules, so that
-they hold for all rules of a stratum together.  Within a rule the cutoffs are
-tested from lenient to strict up to the first that fails, which needs no
-further correction.  Strata with too few labelled documents get no cutoff and
-reject nothing beyond the base rules.
+All rules are tested together, from lenient to strict, by what they reject as a
+whole, and the first step that fails ends the test.  Steps in a fixed order need no
+further correction for their number, so each has the whole limit and error.  Strata
+with too few labelled documents get no cutoffs and reject nothing beyond the base rules.
 
 Everything runs as column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +26,14 @@ from barsmith.session import checkpoint_root
 
 SIGNS = "#*$%&|<>"
 
-#: Each rule's share and its cutoffs from lenient to strict; documents above the cutoff are rejected.
+#: Each rule's share, and its cutoff at each step from lenient to strict; documents above the cutoff are rejected.
 RULES = {
     "signs": ("n_symbols / n_words", [3.0, 2.5, 2.0, 1.5, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1]),
-    "repeats": ("n_repeat_words / n_words", [0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1]),
-    "lines": ("n_dup_lines / n_lines", [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]),
-    "capitals": ("n_capitals / word_chars", [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2]),
+    "repeats": ("n_repeat_words / n_words", [0.5, 0.45, 0.45, 0.4, 0.35, 0.35, 0.3, 0.25, 0.25, 0.2, 0.15, 0.15, 0.1]),
+    "lines": ("n_dup_lines / n_lines", [0.9, 0.8, 0.8, 0.7, 0.6, 0.6, 0.5, 0.4, 0.4, 0.3, 0.2, 0.2, 0.1]),
+    "capitals": ("n_capitals / word_chars", [0.9, 0.8, 0.7, 0.7, 0.6, 0.5, 0.5, 0.4, 0.35, 0.35, 0.3, 0.25, 0.2]),
 }
+STEPS = len(RULES["signs"][1])
 
 # Windows of three words as hashes with their places (the last two are shorter and equal no other); those that
 # occur twice are neighbours once sorted.  Counting up to three new places from one such window to the next gives the words that they cover.
@@ -97,21 +99,25 @@ def binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.when(k >= n * share, F.lit(1.0)).otherwise(largest * summed)
 
 
+def _exceeds(share: str, cutoff: Column) -> Column:
+    """Whether a share, such as ``n_symbols / n_words``, is above the cutoff; false without a cutoff."""
+    return F.coalesce(F.expr(f"try_divide({share.replace(' / ', ', ')})") > cutoff, F.lit(False))
+
+
 def certified_cutoffs(good: DataFrame, stratum: str, limit: float = 0.04, error: float = 0.05) -> DataFrame:
-    """One row per stratum with the strictest allowed cutoff of each rule; null where none is.
+    """One row per stratum with each rule's cutoff at the strictest allowed step; null where none is allowed.
 
     ``good`` holds the base counts of documents labelled as good.  With
     probability 1 - ``error``, the rules of a stratum together reject at most
     ``limit`` of its good documents.
     """
-    exceeding = [F.count_if(F.expr(share) > cutoff).alias(f"{rule}_{i}")
-                 for rule, (share, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
-    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), *exceeding)
-
-    def strictest(rule: str, cutoffs: list[float]) -> Column:
-        return F.least(*(F.when(binomial_tail(F.col("n"), F.col(f"{rule}_{i}"), limit / len(RULES)) <= error / len(RULES),
-                                F.lit(cutoff)) for i, cutoff in enumerate(cutoffs)))
-    return counts.select(stratum, *(strictest(rule, cutoffs).alias(rule) for rule, (_, cutoffs) in RULES.items()))
+    rejected = [reduce(Column.__or__, (_exceeds(share, F.lit(cutoffs[step])) for share, cutoffs in RULES.values()))
+                for step in range(STEPS)]
+    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), *(F.count_if(r).alias(f"step_{k}") for k, r in enumerate(rejected)))
+    allowed = [F.when(binomial_tail(F.col("n"), F.col(f"step_{k}"), limit) <= error, F.lit(k)) for k in range(STEPS)]
+    # Each step rejects all that the one before it does, so the last that passes ends the test.
+    return counts.withColumn("step", F.greatest(*allowed)).select(
+        stratum, *(F.get(F.array(*map(F.lit, cutoffs)), F.col("step")).alias(rule) for rule, (_, cutoffs) in RULES.items()))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: float = 0.04, error: float = 0.05) -> DataFrame:
@@ -130,7 +136,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: floa
     cutoffs = certified_cutoffs(counted.where("not base_failed").join(good, "doc_id"), "stratum", limit, error)
     rejected = F.lit(False)
     for rule, (share, _) in RULES.items():
-        rejected = rejected | F.coalesce(F.expr(f"try_divide({share.replace(' / ', ', ')})") > F.col(rule), F.lit(False))
+        rejected = rejected | _exceeds(share, F.col(rule))
     return (counted.join(bounded_broadcast(cutoffs, 100_000), "stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
