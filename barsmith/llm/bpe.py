@@ -283,11 +283,11 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pa.array(spelled_tokens(read_vocabulary(tokenizer_path)))
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "ids") for b in batches):
             ids = batch.column("ids").fill_null([])
-            values = np.asarray(ids.values, np.int64)
+            values, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy()
             values = np.where((values < 0) | (values >= len(spelled)), len(spelled) - 1, values)
-            joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled.take(pa.array(values))), b"")
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), spelled.take(pa.array(values))), b"")
             text = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], [*names, "text"])
     return map_batches(others, run, StructType([*others.schema, StructField("text", StringType())]))
