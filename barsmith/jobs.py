@@ -15,10 +15,10 @@ from barsmith.functions import timecols
 from barsmith.operators import bars as bars_ops
 from barsmith.operators import (asof, backtest, daily, exponential, history, indicators, periods, quality, roll, signals, sketches,
                                 symbology)
-from barsmith.plans import layers
+from barsmith.plans import delivery, layers
 from barsmith.schemas import BAR_COLUMNS, RAW_BARS
 from barsmith.session import work_dir
-from barsmith.sources import csv_text, export, files, inferred
+from barsmith.sources import csv_text, export, files, inferred, landing
 from barsmith.sources.tables import read_table, table_path
 
 # Trade date used by the single-day slices when no date is given.
@@ -293,6 +293,25 @@ def signal_backtest(spark, data_dir):
     return backtest.signal_backtest(_signal_frame(spark, data_dir))
 
 
+def strategy_performance(spark, data_dir):
+    """Profit, equity and drawdown of the signal strategy per contract and day."""
+    return backtest.strategy_performance(_signal_frame(spark, data_dir))
+
+
+def signal_rule_scorecard(spark, data_dir):
+    """What the price did 1, 5 and 15 bars after each rule fired."""
+    return signals.signal_rule_scorecard(_signal_frame(spark, data_dir))
+
+
+def signal_revisions(spark, data_dir):
+    """Decisions that newly landed files add, withdraw or change, in past days too."""
+    raw = read_table(spark, data_dir, "minute_bars")
+    new = landing.with_new_bars(raw, landing.new_lines(raw, read_table(spark, data_dir, "csv_lines")))
+    versions = (signals.trading_signals(signals.signal_frame(indicators.indicator_frame(
+        roll.continuous_bars(bars_ops.normalize_bars(table)))), sort=False) for table in (raw, new))
+    return signals.signal_revisions(*versions)
+
+
 def crossover_length_sweep(spark, data_dir):
     """Trading results of the moving-average crossover per symbol and pair of lengths."""
     return backtest.crossover_length_sweep(_continuous(spark, data_dir))
@@ -303,6 +322,11 @@ def back_adjusted_history(spark, data_dir):
     return history.back_adjusted_history(_bars(spark, data_dir))
 
 
+def product_correlations(spark, data_dir):
+    """Correlation of the daily price changes of every two products."""
+    return history.product_correlations(history.back_adjusted_history(_bars(spark, data_dir)))
+
+
 def curated_bar_history(spark, data_dir):
     """One trusted bar per contract and minute; unusable bars go to a quarantine table with a reason."""
     judged = history.judged_bars(read_table(spark, data_dir, "minute_bars"), _symbology(spark, data_dir))
@@ -475,6 +499,12 @@ def raw_table_load(spark, data_dir):
                                  table_path(data_dir, "symbology"), work_dir(spark, "warehouse"))
 
 
+def process_new_delivery(spark, data_dir):
+    """New files checked, loaded and taken through all layers; returns the published signals."""
+    tables = (read_table(spark, data_dir, name) for name in ("minute_bars", "csv_lines", "deliveries", "landed_files"))
+    return delivery.process_new_delivery(spark, *tables, table_path(data_dir, "symbology"), work_dir(spark, "delivery"))
+
+
 def model_build_run(spark, data_dir):
     """All layers built and published; one row per published dataset."""
     return layers.model_build_run(spark, table_path(data_dir, "minute_bars"),

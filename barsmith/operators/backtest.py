@@ -11,7 +11,7 @@ blocks of ``operators.series`` apply and a long history is not one task.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import prices
@@ -65,6 +65,34 @@ def signal_backtest(sig: DataFrame) -> DataFrame:
     return trades(bars.filter(F.col("side").isNotNull()), _last_bars(bars), CONTRACT)
 
 
+def strategy_performance(sig: DataFrame) -> DataFrame:
+    """Closed and open profit, equity and drawdown of each contract's trades on each day with a valid bar.
+
+    A contract's days begin with its first entry.  The open trade is valued at the day's
+    last valid close; at most one is open, the last one entered.
+    """
+    sig = sig.checkpoint()
+    days = (sig.where(~F.col("_invalid") & F.col("instrument_id").isNotNull())
+            .groupBy(*CONTRACT, "trade_date").agg(F.max_by("close_price", "_seq").alias("_close")))
+    done = signal_backtest(sig).withColumns({
+        "_entered": F.col("entry_timestamp").cast("date"), "_left": F.col("exit_timestamp").cast("date")}).checkpoint()
+    closed = done.groupBy(*CONTRACT, F.col("_left").alias("trade_date")).agg(F.sum("points").alias("_points"))
+    entered = (done.groupBy(*CONTRACT, F.col("_entered").alias("trade_date"))
+               .agg(F.max(F.struct("trade_no", "side", "entry_price", "_left")).alias("_trade")))
+    day = [*CONTRACT, "trade_date"]
+    so_far = Window.partitionBy(*CONTRACT).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (days.join(closed, day, "left").join(entered, day, "left")
+            .withColumn("_trade", F.last("_trade", True).over(so_far)).where(F.col("_trade").isNotNull()))
+    moved = F.col("_close") - F.col("_trade.entry_price")
+    still_open = F.when(F.col("_trade._left") > F.col("trade_date"), F.when(F.col("_trade.side") == "LONG", moved).otherwise(-moved))
+    none = F.lit(0)
+    return (rows.withColumn("closed_points", F.coalesce(F.sum("_points").over(so_far), none).cast("decimal(21,2)"))
+            .withColumn("open_points", F.coalesce(still_open, none).cast("decimal(21,2)"))
+            .withColumn("equity", (F.col("closed_points") + F.col("open_points")).cast("decimal(21,2)"))
+            .withColumn("drawdown", (F.greatest(F.max("equity").over(so_far), none) - F.col("equity")).cast("decimal(21,2)"))
+            .select(*day, "closed_points", "open_points", "equity", "drawdown"))
+
+
 def _cross_side(now: Column, before: Column) -> Column:
     return F.when((now > 0) & (before <= 0), F.lit("LONG")).when((now < 0) & (before >= 0), F.lit("SHORT"))
 

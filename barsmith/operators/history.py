@@ -124,3 +124,35 @@ def back_adjusted_history(bars: DataFrame) -> DataFrame:
         "product", "event_timestamp", "trade_date", "raw_symbol", "instrument_id",
         *[(F.col(c) + F.col("adjustment")).cast("decimal(14,2)").alias(c) for c in PRICES],
         "volume", "adjustment")
+
+
+def product_correlations(history: DataFrame) -> DataFrame:
+    """How closely the daily price changes of each two products of a back-adjusted history move together.
+
+    Only days count on which both products changed since the same day.  The bars are
+    reduced to one price per product and day first, and sums are exact.
+    """
+    order = ["event_timestamp", *PRICES, "volume", "instrument_id"]
+    days = (history.where(F.col("close_price").isNotNull()).groupBy("product", "trade_date")
+            .agg(F.max(F.struct(*order))["close_price"].alias("price")))
+    by_day = Window.partitionBy("product").orderBy("trade_date")
+    changes = (days.select("product", "trade_date", F.lag("trade_date").over(by_day).alias("since"),
+                           ((F.col("price") - F.lag("price").over(by_day)) * 100).cast("decimal(16,0)").alias("change"))
+               .where(F.col("since").isNotNull()).checkpoint())
+    a, b = (changes.select("trade_date", "since", F.col("product").alias(f"product_{s}"), F.col("change").alias(s)) for s in "ab")
+    x, y = F.col("a"), F.col("b")
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("decimal(28,0)"))
+
+    sums = (a.join(b, ["trade_date", "since"]).where("product_a < product_b").groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("common_days"), total(x).alias("x"), total(y).alias("y"),
+                 total(x * x).alias("xx"), total(y * y).alias("yy"), total(x * y).alias("xy")).where("common_days > 1"))
+
+    def spread(xy: str, x: str, y: str) -> Column:
+        n = F.col("common_days").cast("decimal(10,0)")
+        whole = [F.col(c).cast("decimal(27,0)") for c in (xy, x, y)]
+        return (n * whole[0] - (whole[1].cast("decimal(19,0)") * whole[2].cast("decimal(19,0)"))).cast("double")
+
+    apart = F.sqrt(spread("xx", "x", "x")) * F.sqrt(spread("yy", "y", "y"))
+    return sums.select("product_a", "product_b", "common_days", F.when(apart > 0, spread("xy", "x", "y") / apart).alias("correlation"))

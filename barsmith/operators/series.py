@@ -72,6 +72,18 @@ def halo_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str,
     return out, Window.partitionBy(*keys, "_block").orderBy("_seq")
 
 
+def ahead_layout(df: DataFrame, keys: list[str], lookahead: int, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
+    """Cut series with known positions ``_seq`` into blocks that also hold the ``lookahead`` rows after them.
+
+    Returns the rows with ``_block`` and ``_home`` (false for copies), and the window spec
+    to use over them; rows look ahead correctly where ``_home`` is true.
+    """
+    block = F.floor(F.col("_seq") / block_rows)
+    reach = F.floor(F.greatest(F.col("_seq") - lookahead, F.lit(0)) / block_rows)
+    out = df.withColumn("_block", F.explode(F.sequence(reach, block))).withColumn("_home", F.col("_block") == block)
+    return out, Window.partitionBy(*keys, "_block").orderBy("_seq")
+
+
 def counted_layout(df: DataFrame, keys: list[str], order_cols: list, part_col: str, copies: str,
                    lookback: int, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, WindowSpec]:
     """``halo_layout`` for rows that each stand for ``copies`` equal rows, which it writes out again.

@@ -6,12 +6,12 @@ are evaluated on every bar before any filter; invalid bars feed the windows
 of their neighbours and are removed only at the end.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import labels, prices, timecols
 from barsmith.operators.bars import risk_ratio_col
-from barsmith.operators.series import BLOCK_ROWS
+from barsmith.operators.series import BLOCK_ROWS, ahead_layout
 from barsmith.schemas import SIGNAL_COLUMNS
 
 SIGNAL_NAMES = ["ma_crossover_signal", "breakout_signal", "mean_reversion_signal",
@@ -123,11 +123,9 @@ def confirmed_crossovers(sig: DataFrame, within: int = 15, block_rows: int = BLO
     first.  Blocks also get the first rows of the block after them to look ahead.
     """
     cross, broke = F.col("ma_crossover_signal"), F.col("breakout_signal")
-    block = F.floor(F.col("_seq") / block_rows)
-    ahead = (F.col("_seq") % block_rows < within) & (block > 0)
-    rows = (sig.select("event_timestamp", "raw_symbol", "instrument_id", "close_price", cross, broke, "_seq")
-            .withColumn("_block", F.explode(F.when(ahead, F.array(block - 1, block)).otherwise(F.array(block)))))
-    following = Window.partitionBy("raw_symbol", "_block").orderBy("_seq").rowsBetween(1, within)
+    rows, w = ahead_layout(sig.select("event_timestamp", "raw_symbol", "instrument_id", "close_price", cross, broke, "_seq"),
+                           ["raw_symbol"], within, block_rows)
+    following = w.rowsBetween(1, within)
     row = F.struct("_seq", cross.isNotNull().alias("replaces"), "event_timestamp", "close_price")
     decides = {way: F.min(F.when(cross.isNotNull() | (broke == f"BREAKOUT_{way}"), row)).over(following) for way in ("UP", "DOWN")}
     found = rows.select("*", F.when(cross == "MA_CROSS_UP", decides["UP"]).when(cross == "MA_CROSS_DOWN", decides["DOWN"]).alias("next"),
@@ -135,8 +133,39 @@ def confirmed_crossovers(sig: DataFrame, within: int = 15, block_rows: int = BLO
     outcome = (F.when(F.col("next.replaces"), "replaced").when(F.col("next").isNotNull(), "confirmed")
                .when(F.col("seen") == within, "expired").otherwise("open"))
     confirmed = F.col("outcome") == "confirmed"
-    return (found.where(cross.isNotNull() & (F.col("_block") == block)).withColumn("outcome", outcome).select(
+    return (found.where(cross.isNotNull() & F.col("_home")).withColumn("outcome", outcome).select(
         "event_timestamp", "raw_symbol", "instrument_id", "close_price", "ma_crossover_signal", "outcome",
         F.when(confirmed, F.col("next._seq") - F.col("_seq")).cast("int").alias("bars_waited"),
         F.when(confirmed, F.col("next.event_timestamp")).alias("confirm_timestamp"),
         F.when(confirmed, F.col("next.close_price")).alias("confirm_price")))
+
+
+def signal_rule_scorecard(sig: DataFrame, horizons: tuple[int, ...] = (1, 5, 15), block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """How often, and by how many points, each rule was right some rows after it fired.
+
+    Firings are those of the signal table.  One counts if its series has a row so many
+    rows further on, of the same instrument and with a close.
+    """
+    columns = ["raw_symbol", "instrument_id", "_close_c", "_seq", "_invalid", *SIGNAL_NAMES]
+    rows, w = ahead_layout(sig.select(*columns), ["raw_symbol"], max(horizons), block_rows)
+    later = F.array(*(F.struct(F.lit(h).alias("horizon"), F.lead("instrument_id", h).over(w).alias("id"),
+                               F.lead("_close_c", h).over(w).alias("close")) for h in horizons))
+    fired = (rows.withColumn("later", later).where(F.col("_home") & ~F.col("_invalid"))
+             .withColumn("signal_name", F.explode(F.array_compact(F.array(*SIGNAL_NAMES))))
+             .select("raw_symbol", "signal_name", "instrument_id", "_close_c", F.inline("later"))
+             .where("id = instrument_id and close is not null"))
+    gain = F.when(F.col("signal_name").endswith("UP"), F.col("close") - F.col("_close_c")).otherwise(F.col("_close_c") - F.col("close"))
+    return fired.groupBy("raw_symbol", "signal_name", "horizon").agg(
+        F.count(F.lit(1)).alias("fired_count"), F.count_if(gain > 0).alias("right_count"),
+        prices.mean_of_cents(F.sum(gain), F.count(F.lit(1))).alias("mean_points"))
+
+
+DECISION = ["event_timestamp", "raw_symbol", "instrument_id", "close_price", "algorithm_signal"]
+
+
+def signal_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Decisions that two versions of the signal table hold a different number of times."""
+    both = (old.select(*DECISION, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+            .union(new.select(*DECISION, F.lit(0), F.lit(1))))
+    return (both.groupBy(*DECISION).agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"))
+            .where("old_rows != new_rows"))

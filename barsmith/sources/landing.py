@@ -42,6 +42,18 @@ def loaded_files(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.parquet(ledger_path).select("source_file").distinct()
 
 
+def new_lines(bars: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of files of which ``bars`` holds no row yet."""
+    loaded = bounded_broadcast(bars.select(F.col("source_file").alias("path")).distinct())
+    return lines.join(loaded, "path", "left_anti")
+
+
+def with_new_bars(bars: DataFrame, lines: DataFrame) -> DataFrame:
+    """``bars`` and the rows that parse from ``lines``, with the raw table's columns."""
+    kept = csv_text.kept_bars(csv_text.parse_bar_lines(lines))
+    return bars.select(*TABLE_COLUMNS).unionByName(kept.select(*TABLE_COLUMNS))
+
+
 def append_landed_bars(spark: SparkSession, table_path: str, lines: DataFrame,
                        ledger_path: str | None = None,
                        quarantine_path: str | None = None) -> DataFrame:
