@@ -83,13 +83,16 @@ class Leader:
         self.n[at] = n + gradient * gradient
 
 
-def fit_texts(examples: list[tuple[bytes, int]]) -> Model:
-    """Fit on (text, label) in the given order, EPOCHS times over; without examples every score is 0.5."""
-    bias, leader, rows = 1 << BITS, Leader((1 << BITS) + 1), []
-    for text, label in examples:
-        found, share = features(text)
-        at, many = np.unique(found, return_counts=True)
-        rows.append((np.append(at, bias).astype(np.int32), np.append(many * share, 1.0).astype(np.float32), label))
+def example(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a text and their shares; the last one, in every text, stands for the bias."""
+    found, share = features(text)
+    at, many = np.unique(found, return_counts=True)
+    return np.append(at, 1 << BITS).astype(np.int32), np.append(many * share, 1.0).astype(np.float32)
+
+
+def fit_examples(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> Model:
+    """Fit on (features, shares, label) in the given order, EPOCHS times over; without examples every score is 0.5."""
+    leader = Leader((1 << BITS) + 1)
     for _ in range(EPOCHS):
         for row in rows:
             leader.update(*row)
@@ -100,14 +103,21 @@ def fit_texts(examples: list[tuple[bytes, int]]) -> Model:
 def fit(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_DOCS) -> Model:
     """Fit on the documents (``doc_id, text``) of at most ``most`` rows of ``labels``.
 
-    Rows without a label are left out, and a null text is empty.  The updates run
-    in one task, in the order of a hash of the id; only the weights come back.
+    Rows without a label are left out, and a null text is empty.  Texts become features
+    where they are.  The updates run in one task, which gets only these, in the order of a
+    hash of the id, and only the weights come back.
     """
+    def prepared(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at, shares = zip(*map(example, utf8(batch.column("text")))) if batch.num_rows else ((), ())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(at, pa.list_(pa.int32())),
+                                           pa.array(shares, pa.list_(pa.float32()))], ["doc_id", "label", "features", "shares"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+        rows = []
         for batch in batches:
-            examples += zip(utf8(batch.column("text")), batch.column("label").to_pylist())
-        model = fit_texts(examples)
+            rows += [(at.values.to_numpy(), shares.values.to_numpy(), y.as_py())
+                     for at, shares, y in zip(batch.column("features"), batch.column("shares"), batch.column("label"))]
+        model = fit_examples(rows)
         at = np.flatnonzero(model.weights)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1).astype(np.int32)),
                                           pa.array(np.append(model.weights[at], model.bias).astype(np.float64))],
@@ -117,8 +127,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_DOC
     chosen = (labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
               .orderBy(order, "doc_id").limit(most))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = (texts.join(F.broadcast(chosen), "doc_id")  # at most ``most`` ids
-              .repartition(1).sortWithinPartitions(order, "doc_id").select("text", "label"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")  # at most ``most`` ids
+    examples = map_rows(labelled, "text", f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int, "
+                                          "features array<int>, shares array<float>", prepared)
+    sample = examples.repartition(1).sortWithinPartitions(order, "doc_id").drop("doc_id")
     weights = np.zeros(1 << BITS, np.float32)
     bias = 0.0
     for place, weight in map_batches(sample, run, "place int, weight double").collect():
