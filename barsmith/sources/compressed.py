@@ -7,6 +7,7 @@ checks each line on the way, so nothing is parsed and written anew.
 import os
 import re
 import uuid
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,7 @@ def _strip_scheme(path: str) -> str:
 
 _QUOTED = re.compile(rb'(^|,)"(?:[^"]|"")*+"')
 _UNCLOSED = re.compile(rb'(^|,)"')
+COMMAS = methodcaller("count", b",")
 
 
 def line_problem(line: bytes, most: int | None) -> tuple[int, str | None]:
@@ -92,7 +94,7 @@ def line_problem(line: bytes, most: int | None) -> tuple[int, str | None]:
 
 
 def _first_problem(lines: list[bytes], before: int, columns: int) -> str | None:
-    """The first line that does not fit; only those with quotes or many commas are looked at closely."""
+    """The first line that does not fit, of lines with quotes or many commas among them."""
     for k, line in enumerate(lines, before + 1):
         if line.count(b",") >= columns or b'"' in line:
             _, problem = line_problem(line.removeprefix(b"\xef\xbb\xbf") if k == 1 else line, columns)
@@ -113,7 +115,8 @@ def _convert_file(source: str, target: str) -> str | None:
             while problem is None:
                 chunk = read.read(4 << 20)
                 write.write(chunk)
-                lines = (rest + chunk).split(b"\n")
+                text = rest + chunk
+                lines = text.split(b"\n")
                 rest = lines.pop() if chunk else b""
                 if columns is None:  # up to the first line with text
                     found = next((k for k, line in enumerate(lines) if line.strip()), None)
@@ -121,7 +124,7 @@ def _convert_file(source: str, target: str) -> str | None:
                         first = lines[found].removeprefix(b"\xef\xbb\xbf") if number + found == 0 else lines[found]
                         columns, problem = line_problem(first, None)
                         problem = problem and f"line {number + found + 1}: {problem}"
-                if problem is None and columns:
+                if problem is None and columns and (b'"' in text or max(map(COMMAS, lines), default=0) >= columns):
                     problem = _first_problem(lines, number, columns)
                 number += len(lines)
                 if not chunk:
