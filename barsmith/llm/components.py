@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from barsmith.session import checkpoint_root
 
+#: Tasks that share the edges of one node.
+SALTS = 16
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
@@ -20,6 +23,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Join each edge with the ``least`` of its node ``a``.
+
+    A node can have most of all edges, so they are dealt out by their other end.
+    """
+    salted = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return edges.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(salted, ["a", "salt"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` of every node with an edge; the component is its smallest node.
 
@@ -34,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
         around = _both_ways(edges)
         least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = _with_least(around.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(least, "a").select("a", "b", "least")
+        small = (_with_least(large, least).select("a", "b", "least")
                  .selectExpr("inline(array(struct(a as a, least as b), struct(b as a, least as b)))"))
         edges = small.where("a != b").distinct().checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

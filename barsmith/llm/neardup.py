@@ -8,7 +8,10 @@ coordinates may be similar; the exact similarity of their full sets decides.
 
 Documents with equal sets count once.  The members of a band's bucket are
 compared inside tasks, which return a few edges that connect them, never all
-pairs; a large bucket is dealt out in blocks, and each task compares two.
+pairs.  A large bucket is dealt out in blocks, each with the bucket's first
+document.  Whoever is connected with that one needs no other edge to the rest
+connected with it, so only the documents left apart are compared with the
+other blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -117,16 +120,66 @@ def forest(links: np.ndarray) -> Iterator[tuple[int, int]]:
     return ((int(label), place) for place, label in enumerate(labels) if label != place)
 
 
-def _confirmed(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges ``a, b`` that connect the linked documents of each group of ``group, doc_id, text``."""
+def _compared(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect the linked documents of each group of ``group, head, doc_id, text``.
+
+    Where a group has a ``head``, each document that the edges don't connect
+    with it gives a row of its ``bucket`` without ``b``.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
         sets = [shingle_set(text, size) for text in utf8(table.column("text").combine_chunks())]
-        pairs = [(ids[a], ids[b]) for a, b in forest(linked(sets, percent))]
-        return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+        first = {place: label for label, place in forest(linked(sets, percent))}
+        rows = [(None, ids[label], ids[place]) for place, label in first.items()]
+        head = table.column("head")[0].as_py()
+        if head is not None:
+            bucket, home = table.column("group")[0].as_py()["bucket"], ids.index(head)
+            home = first.get(home, home)
+            rows += [(bucket, doc, None) for place, doc in enumerate(ids) if first.get(place, place) != home]
+        return pa.table([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["bucket", "a", "b"])
 
     ship_package(members.sparkSession)
-    return members.groupBy("group").applyInArrow(run, "a long, b long")
+    return members.groupBy("group").applyInArrow(run, "bucket long, a long, b long")
+
+
+def _block(blocks: str, seed: int = 42) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(blocks)).cast("int")
+
+
+def _blocks() -> Column:
+    """How many blocks hold the documents of a group."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _edges(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all linked documents that share a bucket of ``doc_id, n_shingles, bucket``."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("docs"), _blocks().alias("blocks"), F.min("doc_id").alias("head"),
+        F.expr("bit_xor(xxhash64(doc_id))").alias("x"), F.sum(F.expr("xxhash64(doc_id, 7) >> 20")).alias("y"))
+    # Buckets with the same members are compared once.
+    chosen = (buckets.where("docs > 1").groupBy("docs", "blocks", "head", "x", "y").agg(F.min("bucket").alias("bucket"))
+              .select("bucket", "blocks", F.when(F.col("blocks") > 1, F.col("head")).alias("head")))
+    placed = members.join(chosen, "bucket").withColumn("block", _block("blocks"))
+    own = placed.select("doc_id", "bucket", "head", F.explode(F.expr(
+        "if(doc_id = head, sequence(0, blocks - 1), array(block))")).alias("i"), F.lit(0).alias("j"))
+
+    def compare(groups: DataFrame) -> DataFrame:
+        texts = groups.select("doc_id", "head", F.struct("bucket", "i", "j").alias("group")).join(docs, "doc_id")
+        return _compared(texts, size, percent).checkpoint()
+
+    found = compare(own)
+    apart = found.where("b is null")
+    if apart.isEmpty():
+        return found.select("a", "b")
+
+    apart = apart.select("bucket", F.col("a").alias("doc_id")).join(placed, ["bucket", "doc_id"])
+    parts = apart.groupBy("bucket").agg(_blocks().alias("parts"))
+    asking = (apart.join(parts, "bucket").withColumn("i", _block("parts", 7))
+              .withColumn("j", F.explode(F.expr("filter(sequence(0, blocks - 1), j -> j != block)"))))
+    asked = placed.join(parts, "bucket").withColumn("i", F.explode(F.expr("sequence(0, parts - 1)"))).withColumnRenamed("block", "j")
+    groups = asking.select("doc_id", "bucket", "i", "j").union(asked.select("doc_id", "bucket", "i", "j"))
+    rest = compare(groups.distinct().withColumn("head", F.lit(None).cast("long")))
+    return found.union(rest).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -148,22 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Members of buckets, one for each class of equal sets.
     members = (own.join(classes.select("class", F.col("first").alias("doc_id")), ["class", "doc_id"])
                .select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"),
-        F.expr("bit_xor(xxhash64(doc_id))").alias("x"), F.sum(F.expr("xxhash64(doc_id, 7) >> 20")).alias("y"))
-    # Buckets with the same members are compared once.
-    chosen = (buckets.where("docs > 1").groupBy("docs", "x", "y")
-              .agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
-              .select("bucket", F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-                      .cast("int").alias("blocks")))
-    # A member goes to every pair of blocks with its own; a bucket of one block is a group.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b != block))"))
-    groups = (members.join(chosen, "bucket").withColumn("block", block).withColumn("other", other)
-              .select("doc_id", F.struct("bucket", F.least("block", "other").alias("i"),
-                                         F.greatest("block", "other").alias("j")).alias("group")))
-    edges = _confirmed(groups.join(docs, "doc_id").select("group", "doc_id", "text"), size, percent)
-    found = connected_components(edges)
+    found = connected_components(_edges(members, docs, size, percent))
 
     # Only classes with copies or links need a join; their documents are dealt out, as a class can be very large.
     salts = 32
