@@ -2,251 +2,193 @@
 
 Every benchmark item is cut into windows of 13 words; a shorter item is one
 window.  A document contains a window only if it contains each of the window's
-shingles (five words, or all of a shorter window), so it is enough to look for
-one: the shingle found in the fewest documents.  Where that shingle occurs,
-its place in the window gives the only possible start, the document's length
-bounds it, and the words there are compared one by one.
-
-The benchmark is taken in blocks of bounded size, each sent to all tasks; a
-block is compared with all documents.  Documents are never shuffled.
+shingles (five words, or all of a shorter window), so the prefix to join on is
+one shingle: the rarest in the documents, the window's anchor.  Where a
+document has it, the anchor's place in the window gives the only possible
+start, the words around it bound the length, and they are compared one by one.
+
+The documents are read once to count the benchmark's shingles and once to find
+the anchors, however large the benchmark is.  Tasks look shingles up in a bit
+table of fixed size; the few that pass are joined with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
-from barsmith.llm.batches import BATCH_BYTES, map_batches
+from barsmith.llm.batches import map_rows, utf8
+from barsmith.operators.joins import bounded_broadcast
 
 WINDOW = 13
 SHINGLE = 5
-#: UTF-8 bytes of benchmark text compared at once.
-BLOCK_BYTES = 8 << 20
+#: The bit table of shingles has two to this power bits (16 MB).
+TABLE_BITS = 27
 
 # Words are runs of digits, lower-case letters (A to Z count as lower case) and everything beyond ASCII.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_WORDS).split()
+def words(text: bytes) -> list[bytes]:
+    return text.translate(_WORDS).split()
 
 
-class Windows:
-    """The windows of some benchmark items, and what a task needs to find them.
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` neighbours in a row of word hashes."""
+    last = max(0, len(hashes) - size + 1)
+    joined = hashes[:last].copy()
+    for k in range(1, size):
+        joined ^= joined >> np.uint64(32)
+        joined *= np.uint64(0x9E3779B97F4A7C15)
+        joined += hashes[k:last + k]
+    return joined
+
+
+def _word_hashes(found: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
 
-    Words become numbers from 1 (0: not in these items).  A shingle of k
-    words has the number of its first k - 1 words and its last word looked up
-    in a sorted list, so equal numbers mean equal words.
-    """
 
-    def __init__(self, items: list[tuple[int | None, str | None]]):
-        texts = [(item, w) for item, text in items if (w := words(text))]
-        self.vocabulary: dict[bytes, int] = {}
-        for _, text in texts:
-            for word in text:
-                self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
-        holders: dict[tuple[int, ...], set] = {}
-        for item, text in texts:
-            numbers = [self.vocabulary[w] for w in text]
-            for start in range(max(1, len(numbers) - WINDOW + 1)):
-                holders.setdefault(tuple(numbers[start:start + WINDOW]), set()).add(item)
-        self.items = [sorted(i for i in found if i is not None) for found in holders.values()]
-        self.lengths = np.array([len(w) for w in holders], np.int64)
-        self.rows = np.zeros((len(holders), WINDOW), np.int64)
-        for row, window in zip(self.rows, holders):
-            row[:len(window)] = window
-        flat = np.concatenate([[0], *([self.vocabulary[w] for w in text] + [0] for _, text in texts)]).astype(np.int64)
-        self.pairs: list[np.ndarray] = []
-        places, numbers = np.flatnonzero(flat), flat[flat > 0]
-        for size in range(2, SHINGLE + 1):
-            places, codes = self._longer(flat, places, numbers, size)
-            known, numbers = np.unique(codes, return_inverse=True)
-            self.pairs.append(known)
-
-    def _longer(self, flat, places, numbers, size):
-        """Shingles one word longer, as codes, where their last word is known."""
-        ends = places + size - 1
-        inside = ends < len(flat)
-        places, numbers, following = places[inside], numbers[inside], flat[ends[inside]]
-        return places[following > 0], (numbers * (len(self.vocabulary) + 1) + following)[following > 0]
-
-    def shingles(self, flat: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(size, places, numbers) of all known shingles in a row of words, for sizes 1 to SHINGLE."""
-        places = np.flatnonzero(flat)
-        numbers = flat[places]
-        yield 1, places, numbers
-        for size, known in enumerate(self.pairs, 2):
-            places, codes = self._longer(flat, places, numbers, size)
-            if len(known):
-                numbers = np.searchsorted(known, codes)
-                same = known[np.minimum(numbers, len(known) - 1)] == codes
-                places, numbers = places[same], numbers[same]
-            else:
-                places = numbers = np.zeros(0, np.int64)
-            yield size, places, numbers
-
-    def anchored_sizes(self) -> set[int]:
-        return {min(SHINGLE, int(n)) for n in np.unique(self.lengths)}
-
-    def choose_anchors(self, documents: dict[tuple[int, int], int]) -> None:
-        """For every window keep its shingle with the fewest documents, with its place in the window."""
-        chosen: dict[int, list[tuple[int, int, int]]] = {size: [] for size in self.anchored_sizes()}
-        for window, (row, length) in enumerate(zip(self.rows, self.lengths)):
-            size = min(SHINGLE, int(length))
-            _, places, numbers = next(s for s in self.shingles(row[:length]) if s[0] == size)
-            _, place, number = min((documents.get((size, int(n)), 0), int(p), int(n)) for p, n in zip(places, numbers))
-            chosen[size].append((number, place, window))
-        self.anchors = {size: np.array(sorted(rows), np.int64).reshape(-1, 3).T for size, rows in chosen.items()}
-
-    def flatten(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts' words as numbers with a 0 behind each text; the texts' starts and lengths."""
-        known = self.vocabulary.get
-        parts, lengths = [], []
-        for text in texts:
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """``item, window`` (its words), ``length`` and ``shingles`` (hashes, by place) of every window."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for item, text in zip(batch.column("item_id").to_pylist(), utf8(batch.column("text"))):
             found = words(text)
-            lengths.append(len(found))
-            parts += [known(w, 0) for w in found]
-            parts.append(0)
-        lengths = np.array(lengths, np.int64)
-        return np.array(parts, np.int64), np.cumsum(lengths + 1) - lengths - 1, lengths
-
-    def count(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
-        """(size, shingle, documents with it)."""
-        flat, starts, _ = self.flatten(texts)
-        for size, places, numbers in self.shingles(flat):
-            if size in self.anchored_sizes() and len(places):
-                held = np.unique(np.stack([numbers, np.searchsorted(starts, places, "right")]), axis=1)[0]
-                for number, n in zip(*np.unique(held, return_counts=True)):
-                    yield size, int(number), int(n)
-
-    def find(self, texts: list[str | None]) -> tuple[list[int], list[list[tuple[int, int]]], list[list[int]]]:
-        """Per text: its number of words, the stretches of words inside windows, and the items they belong to."""
-        flat, starts, lengths = self.flatten(texts)
-        covered = np.zeros(len(flat) + 1, np.int64)
-        items: list[set[int]] = [set() for _ in texts]
-        for size, places, numbers in self.shingles(flat):
-            if size not in self.anchors or not len(places):
-                continue
-            anchor, inside, window = self.anchors[size]
-            first, last = np.searchsorted(anchor, numbers), np.searchsorted(anchor, numbers, "right")
-            many = last - first
-            at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-            begin, window = np.repeat(places, many) - inside[at], window[at]
-            text = np.searchsorted(starts, np.repeat(places, many), "right") - 1
-            fits = (begin >= starts[text]) & (begin + self.lengths[window] <= starts[text] + lengths[text])
-            begin, window, text = begin[fits], window[fits], text[fits]
-            same = np.ones(len(begin), bool)
-            for k in range(WINDOW):
-                within = k < self.lengths[window]
-                same &= ~within | (flat[np.where(within, begin + k, 0)] == self.rows[window, k])
-            begin, window, text = begin[same], window[same], text[same]
-            np.add.at(covered, begin, 1)
-            np.add.at(covered, begin + self.lengths[window], -1)
-            for t, w in np.unique(np.stack([text, window]), axis=1).T:
-                items[t].update(self.items[w])
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(covered) > 0])))
-        stretches: list[list[tuple[int, int]]] = [[] for _ in texts]
-        for begin, end in edges.reshape(-1, 2):
-            text = int(np.searchsorted(starts, begin, "right")) - 1
-            stretches[text].append((int(begin - starts[text]), int(end - starts[text])))
-        return lengths.tolist(), stretches, [sorted(found) for found in items]
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
-    block, held = [], 0
-    for row in benchmark.selectExpr("cast(item_id as long)", "cast(text as string)").toLocalIterator():
-        block.append(row)
-        held += 4 * len(row.text or "")
-        if held > BLOCK_BYTES:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
-def _merged(old: list[dict], new: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for begin, end in sorted([(s["begin"], s["end"]) for s in old] + new):
-        if merged and begin <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((begin, end))
-    return merged
-
-
-def mark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc`` (all columns of ``docs``), ``n_words``, ``stretches`` and ``items`` of every document.
-
-    ``stretches`` are the runs of words, from ``begin`` to before ``end``, that
-    lie inside a window's occurrence; ``items`` the distinct item_ids with one.
-    A null text has no words.  Items without an id mark words but are not listed;
-    an id that comes twice counts once.
+            length = min(WINDOW, len(found))
+            hashes = shingle_hashes(_word_hashes(found), min(SHINGLE, length)).view(np.int64) if found else []
+            places = length - min(SHINGLE, length) + 1
+            rows += [(item, b" ".join(found[i:i + length]), length, hashes[i:i + places])
+                     for i in range(len(found) - length + 1 if found else 0)]
+        types = [pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64())]
+        columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
+        columns[1] = columns[1].cast(pa.string())
+        return pa.RecordBatch.from_arrays(columns, ["item", "window", "length", "shingles"])
+
+    texts = benchmark.selectExpr("cast(item_id as long) item_id", "cast(text as string) text")
+    return map_rows(texts, "text", "item long, window string, length int, shingles array<long>", run)
+
+
+class ShingleTable:
+    """A bit for every shingle of a set; other shingles can share it, so what passes is joined afterwards."""
+
+    def __init__(self, shingles: DataFrame, sizes: list[int]):
+        self.shift = np.uint64(64 - TABLE_BITS)
+        place = F.shiftrightunsigned("shingle", 64 - TABLE_BITS)
+        bits = (shingles.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at"))
+                .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow())
+        self.sizes = sizes
+        self.table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
+        self.table[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+
+    def find(self, texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places, in all texts' words put in a row, and hashes of the shingles that may be in the set."""
+        hashes = _word_hashes([w for text in texts for w in text])
+        text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        for size in self.sizes:
+            found = shingle_hashes(hashes, size)
+            bit = found >> self.shift
+            known = (self.table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+            places = np.flatnonzero(known & (text[:len(found)] == text[size - 1:]))
+            yield places, found[places].view(np.int64)
+
+
+def _occurrences(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """``shingle, n``: how often the documents have each shingle of the benchmark."""
+    table = texts.sparkSession.sparkContext.broadcast(
+        ShingleTable(windows.select(F.explode("shingles").alias("shingle")), sizes))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [hashes for _, hashes in table.value.find([words(t) for t in utf8(batch.column("text"))])]
+        known, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(known), pa.array(counts, pa.int64())], ["shingle", "n"])
+
+    return map_rows(texts, "text", "shingle long, n long", run).groupBy("shingle").agg(F.sum("n").alias("n"))
+
+
+def _anchored(texts: DataFrame, anchors: DataFrame, sizes: list[int]) -> DataFrame:
+    """Where documents have an anchor: the ``text`` by its digest, ``n_words``, the anchor's ``start``,
+    ``shingle`` and the words ``around`` it, of which ``before`` come first."""
+    table = texts.sparkSession.sparkContext.broadcast(ShingleTable(anchors, sizes))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = utf8(batch.column("text"))
+        split = [words(t) for t in texts]
+        starts = np.cumsum([0, *map(len, split)])
+        rows, digests = [], {}
+        for places, hashes in table.value.find(split):
+            for at, place, shingle in zip(np.searchsorted(starts, places, "right") - 1, places, hashes):
+                if at not in digests:
+                    digests[at] = sha256(texts[at]).hexdigest()
+                start = int(place - starts[at])
+                first = max(0, start - WINDOW + 1)
+                rows.append((digests[at], len(split[at]), start, shingle, start - first, split[at][first:start + WINDOW]))
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
+                                          ["text", "n_words", "start", "shingle", "before", "around"])
+
+    return map_rows(texts, "text", "text string, n_words long, start long, shingle long, before int, around array<string>", run)
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
+
+
+def hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``text`` (SHA-256), ``n_words, n_hit, items`` of every distinct text with a benchmark window.
+
+    ``n_hit`` is the number of words inside any window's occurrence, ``items``
+    the distinct item_ids with one.  Items without an id mark words but are
+    not listed; an id that comes twice counts once.
     """
-    spark = docs.sparkSession
-    marked = docs.select(F.struct("*").alias("doc"), F.lit(0).cast("long").alias("n_words"),
-                         F.expr("cast(array() as array<struct<begin: long, end: long>>)").alias("stretches"),
-                         F.expr("cast(array() as array<long>)").alias("items"))
-    schema = StructType(marked.schema.fields)
-    span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-    counted = False  # a search counts the words on the way
-
-    def parts(batches: Iterator[pa.RecordBatch], column) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-        for batch in batches:
-            step = max(1, int(batch.num_rows * BATCH_BYTES / max(1, batch.nbytes)))
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                yield part, column(part).to_pylist()
-
-    for block in _blocks(benchmark):
-        windows = Windows([(r.item_id, r.text) for r in block])
-        if not windows.items:
-            continue
-        sent = spark.sparkContext.broadcast(windows)
-
-        def count(batches, sent=sent):
-            for _, texts in parts(batches, lambda b: b.column("text")):
-                rows = list(sent.value.count(texts))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["size", "shingle", "n"])
-
-        counts = map_batches(docs.selectExpr("cast(text as string) text"), count, "size long, shingle long, n long")
-        windows.choose_anchors({(r["size"], r.shingle): r.n for r in
-                                counts.groupBy("size", "shingle").agg(F.sum("n").alias("n")).collect()})
-        ready = spark.sparkContext.broadcast(windows)
-
-        def find(batches, ready=ready):
-            for part, texts in parts(batches, lambda b: b.column("doc").field("text")):
-                lengths, stretches, items = ready.value.find(texts)
-                old_spans, old_items = part.column("stretches").to_pylist(), part.column("items").to_pylist()
-                spans = [[{"begin": b, "end": e} for b, e in _merged(*both)] for both in zip(old_spans, stretches)]
-                items = [sorted({*a, *b}) for a, b in zip(old_items, items)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), pa.array(lengths, pa.int64()), pa.array(spans, span),
-                     pa.array(items, pa.list_(pa.int64()))], ["doc", "n_words", "stretches", "items"])
-
-        marked, counted = map_batches(marked, find, schema), True
-    if not counted:
-        found = F.regexp_count(F.col("doc.text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-        marked = marked.withColumn("n_words", F.coalesce(found, F.lit(0)).cast("long"))
-    return marked.withColumn("n_hit", F.expr("aggregate(stretches, 0L, (n, s) -> n + s.end - s.begin)"))
-
-
-def is_contaminated(share_of: int = 20):
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    windows = benchmark_windows(benchmark).checkpoint()
+    sizes = sorted(r[0] for r in windows.select(F.least("length", F.lit(SHINGLE))).distinct().collect())
+    counts = bounded_broadcast(_occurrences(texts, windows, sizes))
+    # A window with a shingle that no document has occurs nowhere.  Of equally rare
+    # shingles the least hash is taken, so that neighbouring windows share anchors.
+    anchors = bounded_broadcast(
+        windows.select("window", "length", F.posexplode("shingles").alias("place", "shingle")).join(counts, "shingle", "left")
+        .groupBy("window", "length").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "place")).alias("least"))
+        .where("least.n > 0").select("window", "length", "least.shingle", "least.place"))
+    inside = F.expr("place <= before and before - place + length <= size(around)")
+    same = F.expr("array_join(slice(around, before - place + 1, length), ' ') = window")
+    found = (_anchored(texts, anchors.select("shingle"), sizes).distinct().join(anchors, "shingle").where(inside).where(same)
+             .select("text", "n_words", (F.col("start") - F.col("place")).alias("begin"), "length", "window").distinct().checkpoint())
+
+    end, earlier = F.col("begin") + F.col("length"), Window.partitionBy("text").orderBy("begin", "length")
+    reached = F.coalesce(F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    covered = (found.withColumn("fresh", F.greatest(F.lit(0), end - F.greatest("begin", reached)))
+               .groupBy("text", "n_words").agg(F.sum("fresh").alias("n_hit")))
+    holders = bounded_broadcast(windows.join(found.select("window").distinct(), "window", "left_semi")
+                                .select("window", "item").distinct())
+    items = (found.select("text", "window").distinct().join(holders, "window")
+             .groupBy("text").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    return covered.join(items, "text")
+
+
+def is_contaminated(share_of: int = 20) -> Column:
     """At least one word in ``share_of`` lies inside benchmark windows."""
     return (F.col("n_hit") > 0) & (share_of * F.col("n_hit") >= F.col("n_words"))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, items, contaminated`` of every document."""
-    return (mark(docs.select("doc_id", "text"), benchmark)
-            .select("doc.doc_id", "n_words", "n_hit", "items", is_contaminated().alias("contaminated")))
+    """``doc_id, n_words, n_hit, items, contaminated`` of every document; a null text has no words."""
+    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    found = bounded_broadcast(hits(docs, benchmark).drop("n_words"))
+    return (docs.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"), _digest(F.col("text")).alias("text"))
+            .join(found, "text", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                    F.coalesce("items", F.expr("cast(array() as array<long>)")).alias("items"))
+            .withColumn("contaminated", is_contaminated()))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    return mark(docs, benchmark).where(~is_contaminated()).select("doc.*")
+    found = bounded_broadcast(hits(docs, benchmark).where(is_contaminated()).select("text"))
+    return docs.join(found, _digest(docs["text"]) == found["text"], "left_anti")
