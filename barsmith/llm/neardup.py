@@ -159,7 +159,7 @@ def _edges(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     # Buckets with the same members are compared once.
     chosen = (buckets.where("docs > 1").groupBy("docs", "blocks", "head", "x", "y").agg(F.min("bucket").alias("bucket"))
               .select("bucket", "blocks", F.when(F.col("blocks") > 1, F.col("head")).alias("head")))
-    placed = members.join(chosen, "bucket").withColumn("block", _block("blocks"))
+    placed = members.join(chosen, "bucket").withColumn("block", _block("blocks")).checkpoint()
     own = placed.select("doc_id", "bucket", "head", F.explode(F.expr(
         "if(doc_id = head, sequence(0, blocks - 1), array(block))")).alias("i"), F.lit(0).alias("j"))
 
@@ -168,18 +168,28 @@ def _edges(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         return _compared(texts, size, percent).checkpoint()
 
     found = compare(own)
-    apart = found.where("b is null")
+    apart = found.where("b is null").select("bucket", F.col("a").alias("doc_id"))
     if apart.isEmpty():
         return found.select("a", "b")
 
-    apart = apart.select("bucket", F.col("a").alias("doc_id")).join(placed, ["bucket", "doc_id"])
+    # Other buckets may have connected a document with the head after all.
+    known = connected_components(found.select("a", "b")).checkpoint()
+    heads = (placed.where("doc_id = head").select("bucket", F.col("head").alias("node")).join(known, "node", "left")
+             .select("bucket", F.coalesce("component", "node").alias("home")))
+    apart = (apart.distinct().join(placed, ["bucket", "doc_id"]).join(heads, "bucket")
+             .join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .where(F.coalesce("component", "doc_id") != F.col("home")).drop("component", "home").checkpoint())
+    known = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    if apart.isEmpty():
+        return known
+
     parts = apart.groupBy("bucket").agg(_blocks().alias("parts"))
     asking = (apart.join(parts, "bucket").withColumn("i", _block("parts", 7))
               .withColumn("j", F.explode(F.expr("filter(sequence(0, blocks - 1), j -> j != block)"))))
     asked = placed.join(parts, "bucket").withColumn("i", F.explode(F.expr("sequence(0, parts - 1)"))).withColumnRenamed("block", "j")
     groups = asking.select("doc_id", "bucket", "i", "j").union(asked.select("doc_id", "bucket", "i", "j"))
     rest = compare(groups.distinct().withColumn("head", F.lit(None).cast("long")))
-    return found.union(rest).select("a", "b")
+    return known.union(rest.select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
