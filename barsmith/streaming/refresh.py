@@ -1,32 +1,35 @@
 """Keep the continuous series, daily summary and signal table current as bar files arrive.
 
-Bars arrive as a file stream (one file per delivered day file).  Every
-micro-batch:
+Bars arrive as a file stream.  Every micro-batch:
 
-1. appends its rows to a raw store partitioned by trade date and batch id
+1. appends its rows to a raw store partitioned by trade year and batch id
    (a replayed batch overwrites exactly its own partitions);
 2. finds the earliest trade date it touches, ``d``;
 3. recomputes the continuous series for every date from ``d`` on (a date's
    winner depends only on that date's bars), with the last ``lookback`` rows
    of each symbol before ``d`` taken from the published series as history, so
    every 50-row frame and lag is filled exactly;
-4. writes the recomputed rows of each output into the date's slot that is not
-   in use, and finally a marker row per recomputed date naming slot and batch.
-
-A date has two slots, so however many batches revise it, storage stays within
-two copies.  A reader keeps, per date, only the rows of the slot and batch that
-its marker names (``current``), so a day whose rows a late bar removed never
-shows stale rows, and a batch stopped half way stays invisible (readers keep
-seeing the previous batch's rows) until its markers are written.
-Earlier dates are never rewritten.  The stream's checkpoint makes a restart
-resume at the first uncommitted batch.
+4. writes each output's years from that of ``d`` on into the year's slot that is
+   not in use (rows of that year before ``d`` are carried over as published), and
+   finally a marker row per written year naming slot and batch.
+
+Storage is by year, as a batch's fixed cost is in the partitions it lists and
+writes, and the outputs hold few rows a day.  A year has two slots, so however
+many batches revise it, storage stays within two copies.  A reader keeps, per
+year, only the rows of the slot and batch that its marker names (``current``), so
+a day whose rows a late bar removed never shows stale rows, and a batch stopped
+half way stays invisible (readers keep seeing the previous batch's rows) until
+its markers are written.  Earlier years are never rewritten.  The stream's
+checkpoint makes a restart resume at the first uncommitted batch.
 """
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions import timecols
@@ -40,6 +43,11 @@ OUTPUT_COLUMNS = {
     "trading_signals": SIGNAL_COLUMNS,
 }
 
+# Stored beside a batch's rows: where they lie and which batch wrote them.
+RAW_STORE = T.StructType([*RAW_BARS.fields, T.StructField("trade_date", T.DateType()),
+                          T.StructField("trade_year", T.IntegerType()), T.StructField("refresh_batch", T.LongType())])
+MARKERS = "slot int, refresh_batch bigint, last_date date, trade_year int"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -47,10 +55,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_dated(df: DataFrame, path: str, *parts: str) -> None:
-    """Replace the partitions of ``df``, which are dates and, if given, ``parts`` of them."""
+def _write_years(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions of ``df``, which are trade years and, if given, ``parts`` of them."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date", *parts).parquet(path))
+     .partitionBy("trade_year", *parts).parquet(path))
+
+
+def _published(spark: SparkSession, root: str, name: str, like: DataFrame | None = None) -> DataFrame | None:
+    """Output ``name`` as of the last completed batch, with the columns it is stored by.
+
+    Its columns have the types of ``like``, if given; else the stored files tell them.
+    """
+    path, marks = os.path.join(root, name), os.path.join(root, "markers")
+    if not (_exists(spark, path) and _exists(spark, marks)):
+        return None
+    latest = F.broadcast(spark.read.schema(MARKERS).parquet(marks))  # one row per year
+    reader = spark.read
+    if like is not None:
+        stored = like.select(*OUTPUT_COLUMNS[name]).schema
+        reader = reader.schema(stored.add("refresh_batch", "long").add("trade_year", "integer").add("slot", "integer"))
+    return reader.parquet(path).join(latest, on=["trade_year", "slot", "refresh_batch"], how="left_semi")
 
 
 def current(spark: SparkSession, root: str, name: str, drained: bool = False) -> DataFrame | None:
@@ -59,15 +83,13 @@ def current(spark: SparkSession, root: str, name: str, drained: bool = False) ->
     A day is closed once bars of a later day have arrived; the latest day is
     still open and left out, unless the source is ``drained``.
     """
-    path, marks = os.path.join(root, name), os.path.join(root, "markers")
-    if not (_exists(spark, path) and _exists(spark, marks)):
+    rows = _published(spark, root, name)
+    if rows is None:
         return None
-    rows = spark.read.parquet(path)
-    latest = spark.read.parquet(marks)
     if not drained:
-        newest = latest.agg(F.max("trade_date")).first()[0]
-        latest = latest.filter(F.col("trade_date") < F.lit(newest))
-    return rows.join(latest, on=["trade_date", "slot", "refresh_batch"], how="left_semi").select(*OUTPUT_COLUMNS[name])
+        newest = spark.read.schema(MARKERS).parquet(os.path.join(root, "markers")).agg(F.max("last_date")).first()[0]
+        rows = rows.filter(F.col("trade_date") < F.lit(newest))
+    return rows.select(*OUTPUT_COLUMNS[name])
 
 
 class BarRefresh:
@@ -77,64 +99,74 @@ class BarRefresh:
         self.spark, self.root, self.lookback = spark, root, lookback
         self.raw_path = os.path.join(root, "raw_store")
 
-    def history(self, before, symbols: DataFrame, window_days: int = 14) -> DataFrame | None:
-        """The last ``lookback`` published continuous rows of each symbol in ``symbols`` before ``before``.
+    def history(self, before: dt.date, fresh: DataFrame, window_days: int = 14) -> DataFrame | None:
+        """The last ``lookback`` published continuous rows before ``before`` of each symbol in ``fresh``.
 
-        Reads the published date partitions of the ``window_days`` before
-        ``before`` first (partition pruning); only symbols with fewer than
-        ``lookback`` rows there are looked up in older partitions.  The last
+        Reads the published rows of the ``window_days`` before ``before``
+        first (pruned by year and file statistics); only symbols with fewer than
+        ``lookback`` rows there are looked up in older rows.  The last
         rows per symbol are a row-number filter, which Spark runs as a partial
         top-k before the shuffle.
         """
-        cont = current(self.spark, self.root, "continuous_bars", drained=True)
+        cont = _published(self.spark, self.root, "continuous_bars", fresh)
         if cont is None:
             return None
-        start = F.date_sub(F.lit(before).cast("date"), window_days)
-        earlier = cont.filter(F.col("trade_date") < F.lit(before)).join(symbols, "raw_symbol", "left_semi")
-        recent = earlier.filter(F.col("trade_date") >= start)
+        symbols = fresh.select("raw_symbol").distinct()
+        start = before - dt.timedelta(days=window_days)
+        earlier = (cont.filter((F.col("trade_year") <= before.year) & (F.col("trade_date") < F.lit(before)))
+                   .select(*BAR_COLUMNS, "trade_year").join(symbols, "raw_symbol", "left_semi"))
+        recent = earlier.filter((F.col("trade_year") >= start.year) & (F.col("trade_date") >= F.lit(start)))
         full = recent.groupBy("raw_symbol").count().filter(F.col("count") >= self.lookback)
         short = symbols.join(full, "raw_symbol", "left_anti")
         if short.limit(1).count() > 0:
-            older = earlier.filter(F.col("trade_date") < start).join(short, "raw_symbol", "left_semi")
+            older = earlier.filter(F.col("trade_date") < F.lit(start)).join(short, "raw_symbol", "left_semi")
             recent = recent.unionByName(older)
         w = Window.partitionBy("raw_symbol").orderBy(
             *[F.col(c).desc_nulls_last() for c in indicators.SERIES_ORDER])
         return (recent.withColumn("_back", F.row_number().over(w))
-                .filter(F.col("_back") <= self.lookback).drop("_back"))
+                .filter(F.col("_back") <= self.lookback).select(*BAR_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = timecols.trade_date(timecols.event_time(F.col("ts_event")))
+        year, number = F.year("trade_date").alias("trade_year"), F.lit(batch_id).cast("bigint").alias("refresh_batch")
         marks = os.path.join(self.root, "markers")
-        tagged = batch.select(*RAW_BARS.fieldNames()).withColumn("trade_date", day).withColumn(
-            "refresh_batch", F.lit(batch_id).cast("bigint"))
-        _write_dated(tagged, self.raw_path, "refresh_batch")
-        first = tagged.agg(F.min("trade_date")).first()[0]
+        seen = Observation()
+        tagged = batch.select(*RAW_BARS.fieldNames(), day.alias("trade_date")).select("*", year, number)
+        _write_years(tagged.observe(seen, F.min("trade_date").alias("first")), self.raw_path, "refresh_batch")
+        first = seen.get["first"]
         if first is None:
             return
 
-        store = self.spark.read.parquet(self.raw_path).filter(F.col("trade_date") >= F.lit(first))
-        fresh = roll.continuous_bars(bars_ops.normalize_bars(store.drop("trade_date", "refresh_batch")))
+        store = self.spark.read.schema(RAW_STORE).parquet(self.raw_path).filter(
+            (F.col("trade_year") >= first.year) & (F.col("trade_date") >= F.lit(first)))
+        fresh = roll.continuous_bars(bars_ops.normalize_bars(store.select(*RAW_BARS.fieldNames())))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        hist = self.history(first, fresh.select("raw_symbol").distinct())
+        hist = self.history(first, fresh)
         series = fresh if hist is None else hist.unionByName(fresh)
         frame = (indicators.indicator_frame(series)
                  .filter(F.col("trade_date") >= F.lit(first))
                  .persist(StorageLevel.MEMORY_AND_DISK))
 
-        markers = store.select("trade_date").distinct()
+        markers = store.groupBy("trade_year").agg(F.max("trade_date").alias("last_date"))
         if _exists(self.spark, marks):
-            used = self.spark.read.parquet(marks).select("trade_date", F.col("slot").alias("used"))
-            markers = markers.join(used, "trade_date", "left")
+            used = self.spark.read.schema(MARKERS).parquet(marks).select("trade_year", F.col("slot").alias("used"))
+            markers = markers.join(used, "trade_year", "left")
         else:
             markers = markers.withColumn("used", F.lit(None).cast("int"))
-        markers = markers.select("trade_date", (1 - F.coalesce("used", F.lit(1))).alias("slot"),
-                                 F.lit(batch_id).cast("bigint").alias("refresh_batch")).checkpoint()
-        outputs = {"continuous_bars": fresh.select(*BAR_COLUMNS), "daily_summary": daily.daily_summary(frame),
+        markers = markers.select("trade_year", (1 - F.coalesce("used", F.lit(1))).alias("slot"),
+                                 number, "last_date").checkpoint()
+        outputs = {"continuous_bars": fresh, "daily_summary": daily.daily_summary(frame),
                    "trading_signals": signals.trading_signals(signals.signal_frame(frame), sort=False)}
         for name, rows in outputs.items():
-            dated = rows.join(F.broadcast(markers), "trade_date")  # one row per date
-            _write_dated(dated, os.path.join(self.root, name), "slot")
-        _write_dated(markers, marks)
+            rows = rows.select(*OUTPUT_COLUMNS[name], year)
+            before = _published(self.spark, self.root, name, rows)
+            if before is not None:
+                rows = rows.unionByName(
+                    before.filter((F.col("trade_year") == first.year) & (F.col("trade_date") < F.lit(first)))
+                    .select(*rows.columns))
+            stored = rows.join(F.broadcast(markers.drop("last_date")), "trade_year")  # one row per year
+            _write_years(stored.hint("rebalance", "trade_year"), os.path.join(self.root, name), "slot")
+        _write_years(markers.coalesce(1), marks)
         frame.unpersist()
         fresh.unpersist()
 

@@ -118,3 +118,19 @@ def test_closed_days_leave_out_the_newest_day(spark, scratch):
     assert closed.count() == every.filter(F.col("trade_date") < newest).count() > 0
     stored = spark.read.parquet(os.path.join(job.root, "continuous_bars"))
     assert stored.count() <= 2 * every.count()  # however many batches revised a day
+
+
+def test_late_bars_revise_days_within_stored_years(spark, scratch):
+    job = refresh.BarRefresh(spark, os.path.join(scratch, "out"))
+    start = dt.datetime(2023, 12, 22, 14, 0)
+    # Made-up bars: NQH4 leads every day until late bars of NQM4 arrive for one of them.
+    first = [bar(start + dt.timedelta(days=day, minutes=m), sym, 10, 12, 9, 10 + m % 3, v)
+             for day in range(20) for sym, v in (("NQH4", 5), ("NQM4", 1)) for m in range(101)]
+    late = [bar(start + dt.timedelta(days=5, minutes=200 + m), "NQM4", 10, 12, 9, 11, 90) for m in range(9)]
+    job.process(raw_df(spark, first), 0)
+    job.process(raw_df(spark, late), 1)
+    for name, want in _expected(spark, first + late).items():
+        got = refresh.current(spark, job.root, name, drained=True)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+        folders = [d for d, inner, _ in os.walk(os.path.join(job.root, name)) if "=" in d and not inner]
+        assert len(folders) <= 4  # two slots a year, however many days
