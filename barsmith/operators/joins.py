@@ -17,14 +17,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = 10_000_000) -> DataFrame
     The side is checkpointed first (to the session's checkpoint directory), so
     the size check and the join share one computation and no cache is left
     behind.  Values are measured by their length as JSON text, summed up where
-    the rows are.  Beyond either bound the plain side is returned and Spark
-    plans a shuffle join.
+    the rows are.  Beyond either bound the side is marked for a shuffle join: Spark would else
+    go by the size of the files it came from, which for well compressed values is
+    a small part of what the rows take in memory.
     """
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
     width = F.octet_length(F.to_json(F.struct(*small.columns))) + F.lit(ROW_BYTES)
     rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
-    return F.broadcast(small) if rows <= max_rows and size <= BROADCAST_BYTES else small
+    return F.broadcast(small) if rows <= max_rows and size <= BROADCAST_BYTES else small.hint("merge")
 
 
 def semi_join_small(big: DataFrame, keys_df: DataFrame, on: list[str], max_rows: int) -> DataFrame:

@@ -78,7 +78,8 @@ def bars_without_symbology(bars_raw: DataFrame, bars_typed_date: Column,
     """Raw bars whose (symbol, instrument, trade date) has no symbology row.
 
     An anti join on three keys; bars with a NULL key are not reported.  The
-    symbology side is deduplicated first and broadcast when its size is
+    symbology side is deduplicated first, after it is dealt out by key, as one
+    small file can hold millions of rows.  It is broadcast when its size is
     checked to be small, so the bars are not shuffled.
     """
     b = (bars_raw.select("source_file", "ts_event", "symbol", "instrument_id",
@@ -87,7 +88,8 @@ def bars_without_symbology(bars_raw: DataFrame, bars_typed_date: Column,
                  & F.col("trade_date").isNotNull()))
     s = (symbology.select(F.col("raw_symbol").alias("symbol"), "instrument_id",
                           parse_iso_date(F.col("date")).alias("trade_date"))
-         .filter(F.col("trade_date").isNotNull()).distinct())
+         .filter(F.col("trade_date").isNotNull())
+         .repartition("symbol", "instrument_id", "trade_date").distinct())
     s = bounded_broadcast(s, broadcast_rows)
     return b.join(s, on=["symbol", "instrument_id", "trade_date"], how="left_anti").select(
         "source_file", "ts_event", "symbol", "instrument_id", "trade_date")

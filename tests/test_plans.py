@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barsmith import jobs
+from barsmith.operators.joins import bounded_broadcast
 
 
 def plan(df) -> str:
@@ -28,3 +29,9 @@ def test_series_shuffles_and_pruned_scan(spark, sf_small):
     assert above.count("Exchange") == 1 and "partial_max" in above[above.index("Exchange"):]
     scan = plan(jobs.continuous_bars(spark, sf_small))
     assert "ReadSchema: struct<ts_event:string,volume:bigint,symbol:string>" in scan or "BroadcastHashJoin" in scan
+
+def test_side_beyond_the_bounds_is_not_broadcast(spark, scratch):
+    spark.range(1000).write.parquet(f"{scratch}/keys")
+    keys = bounded_broadcast(spark.read.parquet(f"{scratch}/keys"), max_rows=10)
+    text = plan(spark.range(2000).join(keys, "id", "left_anti"))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
