@@ -1,12 +1,12 @@
 """Ingest delivered bar files continuously as they land.
 
 The landing folder receives files of text lines (``path``, ``line_no``,
-``line``), one file per delivered CSV file, each arriving whole.  A file
+``line``), in which every delivered CSV file arrives whole.  A file
 stream with the declared line schema (no inference) feeds ``foreachBatch``,
 which parses the lines with ``csv_text.parse_bar_lines`` and writes kept bars,
-quarantined lines and per-file counts, each partitioned by batch id.  A batch
+quarantined lines and per-file counts, each into its batch's folder.  A batch
 replayed after a restart carries the same id and the same files, and
-overwrites exactly its own partitions, so every file is loaded once.
+overwrites exactly its own folders, so every file is loaded once.
 """
 
 import os
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.schemas import RAW_BARS
-from barsmith.sources import csv_text
+from barsmith.sources import csv_text, landing
 
 LINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -32,9 +31,9 @@ KEPT_COLUMNS = ["source_file", "line_no"] + [n for n, _, _ in csv_text.BAR_FIELD
 class LineIngest:
     """Per-batch parsing and writing for the ingest stream, below ``root``.
 
-    With ``raw_table`` the kept rows are also written into the raw bar table
-    (partitioned by source file, as ``sources.landing`` lays it out) with
-    dynamic partition overwrite, so each file is in the table exactly once.
+    With ``raw_table`` the kept rows of files that are not in the raw bar table
+    yet (see ``sources.landing``) are also appended to it, so each file is there
+    exactly once.
     """
 
     def __init__(self, root: str, raw_table: str | None = None):
@@ -47,12 +46,13 @@ class LineIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = csv_text.parse_bar_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        kept = csv_text.kept_bars(parsed)
-        self._write(kept, "bars", batch_id)
+        self._write(csv_text.kept_bars(parsed), "bars", batch_id)
         if self.raw_table is not None:
-            (kept.drop("line_no").select(*RAW_BARS.fieldNames()).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-             .parquet(self.raw_table))
+            ledger = landing.default_ledger(self.raw_table)
+            new = landing.not_loaded(batch.sparkSession, parsed, "path", ledger)
+            if not new.isEmpty():
+                landing.add_load(batch.sparkSession, self.raw_table, ledger, csv_text.kept_bars(new),
+                                 csv_text.ingest_counts(new).withColumnRenamed("path", "source_file"))
         self._write(csv_text.quarantined_lines(parsed), "quarantine", batch_id)
         self._write(csv_text.ingest_counts(parsed), "file_counts", batch_id)
         parsed.unpersist()

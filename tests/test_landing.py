@@ -54,3 +54,12 @@ def test_append_after_a_stop_loses_nothing(spark, scratch, monkeypatch, stop):
     assert landing.append_landed_bars(spark, table, lines).count() == 0
     assert landing.read_bar_table(spark, table).count() == 1
     assert spark.read.parquet(table + "_quarantine").count() == 1
+
+
+def test_table_has_a_folder_per_load_and_not_per_file(spark, scratch):
+    table = os.path.join(scratch, "ohlcv_1m")
+    old = raw_df(spark, [bar("2024-01-02T09:30:00Z", "NQH4", 1, 2, 1, 2, 5, src=f"landing/J/{i}.csv.zst") for i in range(20)])
+    landing.initial_load(old, table)
+    landing.initial_load(old, table)
+    assert landing.read_bar_table(spark, table).count() == 20
+    assert len([d for d in os.listdir(table) if "=" in d]) <= 2
