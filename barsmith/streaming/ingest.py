@@ -13,7 +13,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +39,7 @@ class LineIngest:
         self.root, self.raw_table = root, raw_table
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_batch").parquet(os.path.join(self.root, name)))
+        df.write.mode("overwrite").parquet(os.path.join(self.root, name, f"ingest_batch={batch_id}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = csv_text.parse_bar_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
