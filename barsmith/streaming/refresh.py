@@ -14,7 +14,8 @@ Bars arrive as a file stream.  Every micro-batch:
    finally a marker row per written year naming slot and batch.
 
 Storage is by year, as a batch's fixed cost is in the partitions it lists and
-writes, and the outputs hold few rows a day.  A year has two slots, so however
+writes, and the outputs hold few rows a day.  For the same reason the markers are
+read once a batch and name the folders to read, and the outputs are written side by side.  A year has two slots, so however
 many batches revise it, storage stays within two copies.  A reader keeps, per
 year, only the rows of the slot and batch that its marker names (``current``), so
 a day whose rows a late bar removed never shows stale rows, and a batch stopped
@@ -25,9 +26,12 @@ checkpoint makes a restart resume at the first uncommitted batch.
 
 import datetime as dt
 import os
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from operator import or_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -61,20 +65,28 @@ def _write_years(df: DataFrame, path: str, *parts: str) -> None:
      .partitionBy("trade_year", *parts).parquet(path))
 
 
-def _published(spark: SparkSession, root: str, name: str, like: DataFrame | None = None) -> DataFrame | None:
-    """Output ``name`` as of the last completed batch, with the columns it is stored by.
+def _markers(spark: SparkSession, root: str) -> dict[int, Row]:
+    """The marker row of each published trade year."""
+    path = os.path.join(root, "markers")
+    return {r.trade_year: r for r in spark.read.schema(MARKERS).parquet(path).collect()} if _exists(spark, path) else {}
+
+
+def _published(spark: SparkSession, root: str, name: str, markers: dict[int, Row],
+               like: DataFrame | None = None) -> DataFrame | None:
+    """Output ``name`` as the ``markers`` have it, with the columns it is stored by.
 
     Its columns have the types of ``like``, if given; else the stored files tell them.
     """
-    path, marks = os.path.join(root, name), os.path.join(root, "markers")
-    if not (_exists(spark, path) and _exists(spark, marks)):
+    path = os.path.join(root, name)
+    if not (markers and _exists(spark, path)):
         return None
-    latest = F.broadcast(spark.read.schema(MARKERS).parquet(marks))  # one row per year
     reader = spark.read
     if like is not None:
         stored = like.select(*OUTPUT_COLUMNS[name]).schema
         reader = reader.schema(stored.add("refresh_batch", "long").add("trade_year", "integer").add("slot", "integer"))
-    return reader.parquet(path).join(latest, on=["trade_year", "slot", "refresh_batch"], how="left_semi")
+    return reader.parquet(path).filter(reduce(or_, (
+        (F.col("trade_year") == year) & (F.col("slot") == m.slot) & (F.col("refresh_batch") == m.refresh_batch)
+        for year, m in markers.items())))
 
 
 def current(spark: SparkSession, root: str, name: str, drained: bool = False) -> DataFrame | None:
@@ -83,12 +95,12 @@ def current(spark: SparkSession, root: str, name: str, drained: bool = False) ->
     A day is closed once bars of a later day have arrived; the latest day is
     still open and left out, unless the source is ``drained``.
     """
-    rows = _published(spark, root, name)
+    markers = _markers(spark, root)
+    rows = _published(spark, root, name, markers)
     if rows is None:
         return None
     if not drained:
-        newest = spark.read.schema(MARKERS).parquet(os.path.join(root, "markers")).agg(F.max("last_date")).first()[0]
-        rows = rows.filter(F.col("trade_date") < F.lit(newest))
+        rows = rows.filter(F.col("trade_date") < F.lit(max(m.last_date for m in markers.values())))
     return rows.select(*OUTPUT_COLUMNS[name])
 
 
@@ -99,7 +111,7 @@ class BarRefresh:
         self.spark, self.root, self.lookback = spark, root, lookback
         self.raw_path = os.path.join(root, "raw_store")
 
-    def history(self, before: dt.date, fresh: DataFrame, window_days: int = 14) -> DataFrame | None:
+    def history(self, before: dt.date, fresh: DataFrame, markers: dict[int, Row], window_days: int = 14) -> DataFrame | None:
         """The last ``lookback`` published continuous rows before ``before`` of each symbol in ``fresh``.
 
         Reads the published rows of the ``window_days`` before ``before``
@@ -108,7 +120,7 @@ class BarRefresh:
         rows per symbol are a row-number filter, which Spark runs as a partial
         top-k before the shuffle.
         """
-        cont = _published(self.spark, self.root, "continuous_bars", fresh)
+        cont = _published(self.spark, self.root, "continuous_bars", markers, fresh)
         if cont is None:
             return None
         symbols = fresh.select("raw_symbol").distinct()
@@ -118,7 +130,7 @@ class BarRefresh:
         recent = earlier.filter((F.col("trade_year") >= start.year) & (F.col("trade_date") >= F.lit(start)))
         full = recent.groupBy("raw_symbol").count().filter(F.col("count") >= self.lookback)
         short = symbols.join(full, "raw_symbol", "left_anti")
-        if short.limit(1).count() > 0:
+        if not short.isEmpty():
             older = earlier.filter(F.col("trade_date") < F.lit(start)).join(short, "raw_symbol", "left_semi")
             recent = recent.unionByName(older)
         w = Window.partitionBy("raw_symbol").orderBy(
@@ -129,7 +141,6 @@ class BarRefresh:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day = timecols.trade_date(timecols.event_time(F.col("ts_event")))
         year, number = F.year("trade_date").alias("trade_year"), F.lit(batch_id).cast("bigint").alias("refresh_batch")
-        marks = os.path.join(self.root, "markers")
         seen = Observation()
         tagged = batch.select(*RAW_BARS.fieldNames(), day.alias("trade_date")).select("*", year, number)
         _write_years(tagged.observe(seen, F.min("trade_date").alias("first")), self.raw_path, "refresh_batch")
@@ -141,32 +152,34 @@ class BarRefresh:
             (F.col("trade_year") >= first.year) & (F.col("trade_date") >= F.lit(first)))
         fresh = roll.continuous_bars(bars_ops.normalize_bars(store.select(*RAW_BARS.fieldNames())))
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        hist = self.history(first, fresh)
+        used = _markers(self.spark, self.root)
+        hist = self.history(first, fresh, used)
         series = fresh if hist is None else hist.unionByName(fresh)
         frame = (indicators.indicator_frame(series)
                  .filter(F.col("trade_date") >= F.lit(first))
                  .persist(StorageLevel.MEMORY_AND_DISK))
 
-        markers = store.groupBy("trade_year").agg(F.max("trade_date").alias("last_date"))
-        if _exists(self.spark, marks):
-            used = self.spark.read.schema(MARKERS).parquet(marks).select("trade_year", F.col("slot").alias("used"))
-            markers = markers.join(used, "trade_year", "left")
-        else:
-            markers = markers.withColumn("used", F.lit(None).cast("int"))
-        markers = markers.select("trade_year", (1 - F.coalesce("used", F.lit(1))).alias("slot"),
-                                 number, "last_date").checkpoint()
-        outputs = {"continuous_bars": fresh, "daily_summary": daily.daily_summary(frame),
-                   "trading_signals": signals.trading_signals(signals.signal_frame(frame), sort=False)}
-        for name, rows in outputs.items():
+        markers = [(1 - used[r.trade_year].slot if r.trade_year in used else 0, batch_id, r.last_date, r.trade_year)
+                   for r in store.groupBy("trade_year").agg(F.max("trade_date").alias("last_date")).collect()]  # one row per year
+        slot = F.create_map(*(F.lit(x) for slot, _, _, trade_year in markers for x in (trade_year, slot)))
+
+        def write(name: str, rows: DataFrame) -> None:
             rows = rows.select(*OUTPUT_COLUMNS[name], year)
-            before = _published(self.spark, self.root, name, rows)
+            before = _published(self.spark, self.root, name, used, rows)
             if before is not None:
                 rows = rows.unionByName(
                     before.filter((F.col("trade_year") == first.year) & (F.col("trade_date") < F.lit(first)))
                     .select(*rows.columns))
-            stored = rows.join(F.broadcast(markers.drop("last_date")), "trade_year")  # one row per year
+            stored = rows.select("*", slot[F.col("trade_year")].alias("slot"), number)
             _write_years(stored.hint("rebalance", "trade_year"), os.path.join(self.root, name), "slot")
-        _write_years(markers.coalesce(1), marks)
+
+        outputs = {"continuous_bars": lambda: fresh, "daily_summary": lambda: daily.daily_summary(frame),
+                   "trading_signals": lambda: signals.trading_signals(signals.signal_frame(frame), sort=False)}
+        with ThreadPool(len(outputs)) as pool:
+            for done in [pool.apply_async(inheritable_thread_target(self.spark)(lambda name=name, rows=rows: write(name, rows())))
+                         for name, rows in outputs.items()]:
+                done.get()
+        _write_years(self.spark.createDataFrame(markers, MARKERS).coalesce(1), os.path.join(self.root, "markers"))
         frame.unpersist()
         fresh.unpersist()
 
