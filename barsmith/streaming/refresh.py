@@ -155,9 +155,8 @@ class BarRefresh:
         used = _markers(self.spark, self.root)
         hist = self.history(first, fresh, used)
         series = fresh if hist is None else hist.unionByName(fresh)
-        frame = (indicators.indicator_frame(series)
-                 .filter(F.col("trade_date") >= F.lit(first))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        # A cached frame would keep all shuffle partitions, however few rows a batch has.
+        frame = indicators.indicator_frame(series).filter(F.col("trade_date") >= F.lit(first)).checkpoint()
 
         markers = [(1 - used[r.trade_year].slot if r.trade_year in used else 0, batch_id, r.last_date, r.trade_year)
                    for r in store.groupBy("trade_year").agg(F.max("trade_date").alias("last_date")).collect()]  # one row per year
@@ -180,7 +179,6 @@ class BarRefresh:
                          for name, rows in outputs.items()]:
                 done.get()
         _write_years(self.spark.createDataFrame(markers, MARKERS).coalesce(1), os.path.join(self.root, "markers"))
-        frame.unpersist()
         fresh.unpersist()
 
 

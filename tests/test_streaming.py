@@ -134,3 +134,20 @@ def test_late_bars_revise_days_within_stored_years(spark, scratch):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
         folders = [d for d, inner, _ in os.walk(os.path.join(job.root, name)) if "=" in d and not inner]
         assert len(folders) <= 4  # two slots a year, however many days
+
+
+def test_small_batch_runs_few_tasks(spark, scratch):
+    files, context = _day_files(17), spark.sparkContext
+    job = refresh.BarRefresh(spark, os.path.join(scratch, "out"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    context.setJobGroup("small-batch", "one refreshed day")
+    try:
+        job.process(raw_df(spark, files["f00"]), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    seen = context.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("small-batch") for s in seen.getJobInfo(j).stageIds]
+    ran = [s.numTasks for s in stages if s and s.numCompletedTasks]
+    assert ran and max(ran) < 61
