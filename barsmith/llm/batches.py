@@ -7,22 +7,29 @@ holds one batch at a time.
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barsmith.session import ship_package
 
-#: Text bytes handled at once; a single longer text is a batch of its own.
-BATCH_BYTES = 16 << 20
+#: Text bytes handled at once; a single longer text is a batch of its own.  Split into
+#: words, a text takes about ten times its size.
+BATCH_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the text column of each part holds about BATCH_BYTES."""
-    rows = batch.num_rows
-    step = max(1, int(rows * BATCH_BYTES / max(1, batch.column(column).nbytes)))
-    for start in range(0, rows, step):
-        yield batch.slice(start, step)
+    """Cut a batch so that the column of texts, or of 32-bit ids, holds at most BATCH_BYTES in each part."""
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends, start = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while start < len(ends):
+        full = BATCH_BYTES + (ends[start - 1] if start else 0)
+        stop = max(start + 1, int(np.searchsorted(ends, full, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def utf8(column: pa.Array) -> list[bytes]:
