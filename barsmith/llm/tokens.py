@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from barsmith.llm.batches import map_batches, slices, utf8
 
 #: Distinct words remembered by one Python worker (about 200 bytes each).
-MEMO_WORDS = 700_000
+MEMO_WORDS = 500_000
 
 #: Signs that a tokenizer splits from the letters before them.
 ENDINGS = b".,;:!?*#$%&|"
@@ -81,21 +81,30 @@ def encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     marks = [t.content.encode()[:2] for t in tokenizer.get_added_tokens_decoder().values()]
 
     class Memo(dict):
-        """Ids by word; a word that is asked for the first time is encoded."""
+        """Ids by word; a word that is asked for the first time is encoded.
+
+        When half of MEMO_WORDS are new, they become the earlier words, and of
+        those before them only the ones asked for since are still known.
+        """
+
+        earlier: dict[bytes, bytes] = {}
 
         def __missing__(self, word: bytes) -> bytes:
-            if len(self) >= MEMO_WORDS:
+            if len(self) >= MEMO_WORDS // 2:
+                self.earlier = dict(self)
                 self.clear()
+            ids = self.earlier.get(word)
+            if ids is None:
+                ids = self.encoded(word)
+            self[word] = ids
+            return ids
+
+        def encoded(self, word: bytes) -> bytes:
             stem = word.rstrip(ENDINGS)
             text = stem.decode()
             if not by_letters or not _only_letters(text):
-                ids = whole(word.decode())
-            elif len(stem) < len(word):
-                ids = self[stem] + self[word[len(stem):]]
-            else:
-                ids = plain(text)
-            self[word] = ids
-            return ids
+                return whole(word.decode())
+            return self[stem] + self[word[len(stem):]] if len(stem) < len(word) else plain(text)
 
     ids_of = Memo().__getitem__
 
